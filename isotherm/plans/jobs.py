@@ -8,14 +8,19 @@ Nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import catalog, dedup, measures
 from isotherm.operators.report import report_lines, sort_report
 from isotherm.plans import checks, monthly
 from isotherm.plans.yearly_job import report_from_lines
+from isotherm.session import shared_dir
 from isotherm.sources import catalog_lines, reading_lines
 from isotherm.sources.tables import read_table
+from isotherm.streaming.upsert import LastReadingTable, merge_files_in_order
 
 READING_COLUMNS = ("station_id", "wban", "date_raw", "temp_raw", "count_raw", "rest_raw", "file_rank", "line_pos")
 STATION_COLUMNS = ("station_id", "wban", "station_name", "country", "state", "lat", "lon", "elev_m")
@@ -214,6 +219,17 @@ def bad_month_readings(spark: SparkSession, folder: str) -> DataFrame:
     return checks.bad_month_readings(_stations(spark, folder), _readings(spark, folder))
 
 
+def last_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the keyed last-reading table by merging one readings file at a time.
+
+    The table is written under a fresh folder in the session's shared
+    folder and the final version is returned.
+    """
+    root = os.path.join(shared_dir(spark), f"last-reading-{uuid.uuid4().hex}")
+    table = LastReadingTable(spark, root)
+    return merge_files_in_order(table, _readings(spark, folder)).select(*READING_COLUMNS)
+
+
 __all__ = sorted(
     name for name, value in dict(globals()).items()
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
