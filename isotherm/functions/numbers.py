@@ -7,8 +7,10 @@ fraction and exponent and an optional ``d``/``f`` suffix, a hexadecimal
 floating literal, or ``NaN`` / ``Infinity`` with an optional sign.
 
 Spark's ``try_cast`` parses exactly that grammar but additionally accepts
-``inf``, ``nan`` and ``infinity`` in any case, so the text is screened with
-the grammar first and only then cast.
+``inf``, ``nan`` and ``infinity`` in any case.  Those extra forms all give
+a non-finite value, so a finite result is accepted as it is, and only a
+NaN or infinite result is screened with the grammar.  The common case
+costs one cast and no regular expression.
 """
 
 from __future__ import annotations
@@ -28,13 +30,17 @@ NUMBER_PATTERN = (
 )
 
 
-def is_number(text: Column | str) -> Column:
-    """True when the text reads as a double; false for null."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(c.rlike(NUMBER_PATTERN), F.lit(False))
+def _finite(value: Column) -> Column:
+    return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
 def parse_double(text: Column | str) -> Column:
     """The text as a double, or null when it is not a number."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(is_number(c), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(_finite(value) | c.rlike(NUMBER_PATTERN), value)
+
+
+def is_number(text: Column | str) -> Column:
+    """True when the text reads as a double; false for null."""
+    return parse_double(text).isNotNull()

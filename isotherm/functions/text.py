@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 # Other Unicode spaces are ordinary characters.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,13 +27,18 @@ def contains_token(line: Column | str, token: str) -> Column:
 
 
 def strip_trailing_whitespace(line: Column | str) -> Column:
-    """Remove trailing white space; ``\\z`` so a final line separator is not special."""
-    return F.regexp_replace(_col(line), WHITESPACE + r"+\z", "")
+    """Remove trailing white space characters (a character-set trim, no regex)."""
+    return F.rtrim(_col(line), F.lit(WHITESPACE_CHARS))
 
 
-def whitespace_tokens(line: Column | str) -> Column:
-    """Split on runs of white space the way Java's ``split("\\\\s+")`` does."""
-    return F.split(strip_trailing_whitespace(line), WHITESPACE + "+")
+def whitespace_tokens(line: Column | str, limit: int = -1) -> Column:
+    """Split on runs of white space the way Java's ``split("\\\\s+")`` does.
+
+    With a positive ``limit`` the split stops after ``limit - 1`` cuts and the
+    last element holds the rest of the line, which saves building strings
+    for fields nobody reads.
+    """
+    return F.split(strip_trailing_whitespace(line), WHITESPACE + "+", limit)
 
 
 def text_before_tab(line: Column | str) -> Column:

@@ -24,18 +24,25 @@ def rejection_reason(temp_raw: Column | str = "temp_raw", count_raw: Column | st
     return F.when(~is_number(temp_raw), F.lit("bad_temp")).when(~is_number(count_raw), F.lit("bad_count"))
 
 
+def with_measures(readings: DataFrame) -> DataFrame:
+    """Add ``temp``, ``obs_count`` and ``total_temp`` without dropping rows.
+
+    A measure that is not a number is null, and so is ``total_temp`` then:
+    a row counts exactly when ``total_temp`` is not null (the product of two
+    doubles is never null, NaN included).
+    """
+    temp = parse_double("temp_raw")
+    count = parse_double("count_raw")
+    return readings.select("*", temp.alias("temp"), count.alias("obs_count"), (temp * count).alias("total_temp"))
+
+
 def cast_measures(readings: DataFrame) -> DataFrame:
     """Add ``temp``, ``obs_count`` and ``total_temp``; keep rows where both measures parse.
 
     ``9999.9``, zero, negative and fractional counts are ordinary numbers.
     ``total_temp`` turns the record's mean back into a total.
     """
-    return (
-        readings.withColumn("temp", parse_double("temp_raw"))
-        .withColumn("obs_count", parse_double("count_raw"))
-        .filter(F.col("temp").isNotNull() & F.col("obs_count").isNotNull())
-        .withColumn("total_temp", F.col("temp") * F.col("obs_count"))
-    )
+    return with_measures(readings).filter(F.col("total_temp").isNotNull())
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.aggregate import SUM_COLUMNS, measure_sums, rollup_sums, weighted_mean
+from isotherm.operators.aggregate import SUM_COLUMNS, counted_groups, measure_sums, rollup_sums, weighted_mean
 from isotherm.operators.catalog import DEFAULT_COUNTRY, filter_stations
 from isotherm.operators.dedup import last_per_station
 from isotherm.operators.join import join_readings
-from isotherm.operators.measures import cast_measures, rejection_reason, with_month, with_year
+from isotherm.operators.measures import rejection_reason, with_measures, with_month, with_year
 from isotherm.operators.report import with_month_name
 
 KEEP_MODES = ("last", "all")
@@ -48,10 +48,11 @@ def station_sums(readings: DataFrame, keys: Sequence[str] = ("month",), keep: st
     """``n_rows``, ``sum_weight``, ``sum_total`` per station and key over readings whose measures parse.
 
     Numbers are parsed after the dedup, so a station whose last line is
-    not numeric drops out rather than falling back to an earlier line.
+    not numeric counts nothing rather than falling back to an earlier line.
+    Groups may have ``n_rows = 0``; :func:`state_sums` drops them at the end.
     """
     chosen = _with_keys(_chosen_readings(readings, keep), keys)
-    return measure_sums(cast_measures(chosen), ["station_id", *keys])
+    return measure_sums(with_measures(chosen), ["station_id", *keys])
 
 
 def state_sums(
@@ -64,7 +65,7 @@ def state_sums(
     """Additive sums per state and key over the joined, parsed rows; keys are not checked."""
     per_station = station_sums(readings, keys, keep)
     joined = join_readings(filter_stations(stations, country), per_station)
-    return rollup_sums(joined, ["state", *keys])
+    return counted_groups(rollup_sums(joined, ["state", *keys]))
 
 
 def monthly_report(
@@ -93,7 +94,7 @@ def state_report(
 
 def station_report(readings: DataFrame) -> DataFrame:
     """Weighted mean per station over all its readings, without the catalog."""
-    sums = measure_sums(cast_measures(readings), ["station_id"])
+    sums = counted_groups(measure_sums(with_measures(readings), ["station_id"]))
     return sums.select("station_id", "n_rows", weighted_mean().alias("avg_temp"))
 
 

@@ -22,15 +22,19 @@ HEADER_TOKEN = "STN"
 
 READING_FIELDS = ("station_id", "wban", "date_raw", "temp_raw", "count_raw")
 
-
 def drop_header_lines(lines: DataFrame, token: str = HEADER_TOKEN, line_col: str = "line") -> DataFrame:
     """Drop every line containing ``token`` anywhere, repeated headers included."""
     return lines.filter(~contains_token(line_col, token))
 
 
+# Tokens 0-4 are read; the sixth element of a split limited to six parts
+# holds the rest of the line.
+_SPLIT_LIMIT = len(READING_FIELDS) + 1
+
+
 def reading_line_error(line: Column | str = "line") -> Column:
     """Why a non-header line breaks the layout: 'short', 'short_date', or null when fine."""
-    tokens = whitespace_tokens(line)
+    tokens = whitespace_tokens(line, _SPLIT_LIMIT)
     return (
         F.when(F.size(tokens) < 5, F.lit("short"))
         .when(F.length(F.get(tokens, 2)) < 6, F.lit("short_date"))
@@ -69,43 +73,42 @@ def reading_file_line_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def scan_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Registered readings files as one table of five text fields per data line.
+    """Registered readings files as five text fields per data line.
 
     Only ranks whose manifest row is registered are read; header lines
     give no row; a malformed data line fails the query.  ``file_rank`` and
     ``line_no`` are kept so the input order survives.
 
-    The layout check is one filter expression that also references the
-    manifest column, so the optimizer cannot push it below the join onto
-    lines of files that are not read.
+    The layout check travels inside the fields: they are read from a
+    checked token array that exists only for a well-formed line of a
+    registered file and raises for a malformed one.  Because that array
+    also references the manifest column, no later filter on a field (a
+    number test, a join key) can be moved below the manifest join or ahead
+    of the check, so a malformed line fails the query however the plan is
+    rearranged, and lines of files that are not read are never checked.
     """
     registered = files.filter(F.col("registered")).select(
         "file_rank", F.col("registered").alias("_registered")
     )
-    joined = lines.join(registered, "file_rank")
+    joined = lines.filter(~contains_token("line", HEADER_TOKEN)).join(registered, "file_rank")
+    tokens = whitespace_tokens("line", _SPLIT_LIMIT)
     error = reading_line_error("line")
-    check = (
-        F.when(~F.col("_registered"), F.lit(False))
-        .when(contains_token("line", HEADER_TOKEN), F.lit(False))
-        .when(error.isNull(), F.lit(True))
-        .otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed readings line ("),
-                    error,
-                    F.lit(") in file rank "),
-                    F.col("file_rank").cast("string"),
-                    F.lit(" at line "),
-                    F.col("line_no").cast("string"),
-                    F.lit(": "),
-                    F.col("line"),
-                )
-            )
+    failure = F.raise_error(
+        F.concat(
+            F.lit("malformed readings line ("),
+            error,
+            F.lit(") in file rank "),
+            F.col("file_rank").cast("string"),
+            F.lit(" at line "),
+            F.col("line_no").cast("string"),
+            F.lit(": "),
+            F.col("line"),
         )
     )
-    tokens = whitespace_tokens("line")
-    return joined.filter(check).select(
-        *[F.get(tokens, i).alias(name) for i, name in enumerate(READING_FIELDS)],
+    # One checked token array per line; the fields are read from it.
+    checked = F.when(error.isNull() & F.col("_registered"), tokens).when(F.col("_registered"), failure)
+    return joined.select(checked.alias("_tokens"), "file_rank", "line_no").select(
+        *[F.get("_tokens", i).alias(name) for i, name in enumerate(READING_FIELDS)],
         "file_rank",
         "line_no",
     )

@@ -189,3 +189,13 @@ def test_crlf_line_ending(spark, scratch):
     path = _write(os.path.join(scratch, "2006.txt"), [G], ending="\r\n")
     rows = report_from_text_files(spark, catalog, [path]).collect()
     assert [(r.state, r.month_name, r.avg_temp) for r in rows] == [("CA", "January", 40.0)]
+
+
+@pytest.mark.parametrize(
+    "name, lines", [(n, ls) for n, ls, want in EDGE_CASES if want is None], ids=[c[0] for c in EDGE_CASES if c[2] is None]
+)
+def test_failures_also_fail_when_every_line_counts(spark, scratch, name, lines):
+    """Counting every line must not let a number filter drop a malformed line before it is checked."""
+    catalog, paths = _delivery(scratch, {"2006.txt": lines})
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        report_from_text_files(spark, catalog, paths, keep="all").collect()
