@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.aggregate import SUM_COLUMNS, counted_groups, measure_sums, rollup_sums, weighted_mean
@@ -102,16 +102,46 @@ def last_vs_all_gap(stations: DataFrame, readings: DataFrame, country: str = DEF
     """Keep-last against every-reading means per (state, month) present in either report.
 
     ``diff = avg_last - avg_all``; null when either side is missing.
+
+    Both reports come from one scan, one join and one roll-up.  Per
+    station and month the readings give the every-reading sums and the
+    group's last row (its position with its parsed measures).  A window
+    over each station's few groups finds the group holding the station's
+    last row, whose measures become that group's keep-last sums.  Each
+    group row thus carries both sets of sums into the catalog join, and
+    summing them per (state, month) yields both means at once.  Keep-last
+    rows are a subset of all rows, so a key with keep-last rows always has
+    every-reading rows too.
     """
-    last = state_sums(stations, readings, ("month",), "last", country).select(
-        "state", "month", weighted_mean().alias("avg_last")
+    measured = with_month(with_measures(readings))
+    counted = F.col("total_temp").isNotNull()
+    groups = measured.groupBy("station_id", "month").agg(
+        F.count("total_temp").alias("n_rows"),
+        F.sum(F.when(counted, F.col("obs_count"))).alias("sum_weight"),
+        F.sum("total_temp").alias("sum_total"),
+        F.max(F.struct("file_rank", "line_pos", "obs_count", "total_temp")).alias("_last"),
     )
-    every = state_sums(stations, readings, ("month",), "all", country).select(
-        "state", "month", weighted_mean().alias("avg_all")
+    station_last = F.max("_last").over(Window.partitionBy("station_id"))
+    is_last = F.col("_last") == station_last
+    last_counted = is_last & F.col("_last.total_temp").isNotNull()
+    per_group = groups.select(
+        "station_id",
+        "month",
+        *SUM_COLUMNS,
+        last_counted.cast("bigint").alias("n_last"),
+        F.when(last_counted, F.col("_last.obs_count")).alias("weight_last"),
+        F.when(last_counted, F.col("_last.total_temp")).alias("total_last"),
     )
-    gap = last.join(every, ["state", "month"], "full").select(
-        "state", "month", "avg_last", "avg_all", (F.col("avg_last") - F.col("avg_all")).alias("diff")
+    joined = join_readings(filter_stations(stations, country), per_group)
+    sums = counted_groups(
+        joined.groupBy("state", "month").agg(
+            *[F.sum(c).alias(c) for c in (*SUM_COLUMNS, "n_last", "weight_last", "total_last")]
+        )
     )
+    avg_last = F.when(F.col("n_last") > 0, weighted_mean("total_last", "weight_last"))
+    gap = sums.select(
+        "state", "month", avg_last.alias("avg_last"), weighted_mean().alias("avg_all")
+    ).withColumn("diff", F.col("avg_last") - F.col("avg_all"))
     return with_month_name(gap).select("state", "month", "month_name", "avg_last", "avg_all", "diff")
 
 
