@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import catalog, dedup, measures
+from isotherm.operators.aggregate import counted_groups
 from isotherm.operators.report import report_lines, sort_report
 from isotherm.plans import checks, monthly
 from isotherm.plans.yearly_job import report_from_lines
@@ -131,6 +132,21 @@ def state_month_sums(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select("state", "month", "n_rows", "sum_weight", "sum_total")
 
 
+def station_month_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Additive sums per station and month over every reading, without the catalog.
+
+    Catalog corrections can be applied to these sums later without
+    scanning the readings again.
+    """
+    sums = monthly.station_sums(_readings(spark, folder), ("month",), keep="all")
+    return counted_groups(sums).select("station_id", "month", "n_rows", "sum_weight", "sum_total")
+
+
+def report_text_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The every-reading report as numbered text lines in the yearly job's order."""
+    return report_lines(avg_temp_state_month_all(spark, folder))
+
+
 def last_vs_all_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Keep-last against every-reading monthly means."""
     return monthly.last_vs_all_gap(_stations(spark, folder), _readings(spark, folder))
