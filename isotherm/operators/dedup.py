@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 ORDER_COLUMNS = ("file_rank", "line_pos")
 
 
-def last_per_station(readings: DataFrame, order: tuple[str, str] = ORDER_COLUMNS) -> DataFrame:
+def last_per_station(
+    readings: DataFrame,
+    order: tuple[str, str] = ORDER_COLUMNS,
+    partition_by: tuple[str, ...] = ("station_id",),
+) -> DataFrame:
     """Each station's final readings row, all columns unchanged.
 
     Planned as a rank-1 window.  Spark inserts a partial group limit
     before the shuffle, so every map task sends at most one row per
     station and a station holding a large share of the rows does not
-    overload one reducer.
+    overload one reducer.  ``partition_by`` can refine the group, e.g. to
+    one last row per station and file.
     """
-    w = Window.partitionBy("station_id").orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*partition_by).orderBy(*[F.col(c).desc() for c in order])
     return readings.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

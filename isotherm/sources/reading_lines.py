@@ -51,15 +51,23 @@ def reading_line_errors(lines: DataFrame) -> DataFrame:
 
 
 def reading_file_line_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per file: lines, header lines, malformed lines, data lines, and whether it is registered."""
+    """Per file: lines, header lines, malformed lines, data lines, and whether it is registered.
+
+    Lines are counted per (rank, name) with a hash aggregation, partial on
+    the map side, so a file of any size costs one row per map task; the
+    tiny result is then reduced to one row per rank.
+    """
     is_header = contains_token("line", HEADER_TOKEN)
     is_bad = ~is_header & reading_line_error("line").isNotNull()
-    counts = lines.groupBy("file_rank").agg(
-        F.min("file_name").alias("file_name"),
+    per_name = lines.groupBy("file_rank", "file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(is_header).alias("n_header"),
         F.count_if(is_bad).alias("n_malformed"),
     )
+    counts = per_name.groupBy("file_rank").agg(
+        F.min("file_name").alias("file_name"),
+        *[F.sum(c).alias(c) for c in ("n_lines", "n_header", "n_malformed")],
+    )
     manifest = files.select("file_rank", "registered")
     return counts.join(manifest, "file_rank", "left").select(
         "file_rank",

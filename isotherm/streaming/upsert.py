@@ -16,7 +16,8 @@ cluster's shared folder:
 
 A version counts only once its log row is written, so a merge that dies
 part-way leaves an unreferenced folder and the previous version stays
-current.  Each version is a complete table read from its own folder,
+current.  One writer at a time is assumed; the log is read once and then
+kept up to date by the writer's own merges.  Each version is a complete table read from its own folder,
 which also cuts the lineage of the merges before it.
 """
 
@@ -43,9 +44,19 @@ class LastReadingTable:
         self.root = root
         self._log_path = os.path.join(root, "log")
         self._versions_path = os.path.join(root, "versions")
+        self._log_rows: list[tuple[int, str, str]] | None = None
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another writer merged into the table."""
+        self._log_rows = None
 
     def _log(self) -> list[tuple[int, str, str]]:
-        """All committed merges; one small row per merged batch."""
+        """All committed merges; one small row per merged batch, cached after the first read."""
+        if self._log_rows is None:
+            self._log_rows = self._read_log()
+        return list(self._log_rows)
+
+    def _read_log(self) -> list[tuple[int, str, str]]:
         try:
             rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
         except Exception as exc:
@@ -79,25 +90,34 @@ class LastReadingTable:
         last_per_station(incoming).write.mode("errorifexists").parquet(folder)
         entry = self.spark.createDataFrame([(version, batch_id, folder)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        self._log_rows = [*log, (version, batch_id, folder)]
         return True
 
 
 def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFrame:
     """Merge the readings of each ``file_rank`` as one batch, in ascending rank.
 
-    The rank list is one value per input file, so it is read to the driver
-    to order the batches; each batch is then a distributed job.  Ranks
-    already merged are skipped.  Returns the final table.
+    One pass first reduces every file to its own last row per station (a
+    rank-1 window per station and file, limited on the map side) and
+    stages the result under the table root, partitioned by rank.  Each
+    merge then reads only its file's staged partition, and the readings
+    are scanned once however many files there are.  The rank list is one
+    value per file, small enough to order the batches on the driver.
+    Ranks already merged are skipped.  Returns the final table.
     """
-    ranks = sorted(r.file_rank for r in readings.select("file_rank").distinct().collect())
+    staged_path = os.path.join(table.root, "staged", uuid.uuid4().hex)
+    per_file = last_per_station(readings, partition_by=("station_id", "file_rank"))
+    per_file.write.partitionBy("file_rank").parquet(staged_path)
+    staged = table.spark.read.parquet(staged_path).select(*readings.columns)
+    ranks = sorted(r.file_rank for r in staged.select("file_rank").distinct().collect())
     done = table.merged_batches()
     for rank in ranks:
         batch_id = f"file_rank={rank}"
         if batch_id not in done:
-            table.merge(readings.filter(F.col("file_rank") == rank), batch_id)
+            table.merge(staged.filter(F.col("file_rank") == rank), batch_id)
     final = table.current()
     if final is None:
-        return last_per_station(readings.limit(0))
+        return staged.limit(0)
     return final
 
 
