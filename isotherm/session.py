@@ -8,10 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and switches a join
-# to broadcast once a side is measured small at run time.
+# to broadcast once a side is measured small at run time.  Shuffles start
+# from many partitions and are coalesced to about 128 MB each, so the same
+# settings suit a small sample and a very large delivery; raise
+# ``initialPartitionNum`` when one shuffle carries more than about 500 GB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4096",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
