@@ -199,3 +199,21 @@ def test_failures_also_fail_when_every_line_counts(spark, scratch, name, lines):
     catalog, paths = _delivery(scratch, {"2006.txt": lines})
     with pytest.raises((PySparkException, Py4JJavaError)):
         report_from_text_files(spark, catalog, paths, keep="all").collect()
+
+
+def test_command_line_over_line_tables(spark, scratch):
+    from isotherm.operators.report import report_lines
+    from isotherm.plans import jobs
+    from tests.conftest import table_folder
+
+    folder = table_folder("sf0.01")
+    output = os.path.join(scratch, "tables-out")
+    assert main(["tables", "--tables", folder, "--output", output]) == 0
+    expected = report_lines(jobs.avg_temp_state_month_files(spark, folder)).orderBy("pos").collect()
+    written = _report_lines(output)
+    assert len(written) == len(expected) > 0
+    for line, row in zip(written, expected):
+        head, number = line.split("\t")
+        want_head, want_number = row.line.split("\t")
+        assert head == want_head
+        assert float(number) == pytest.approx(float(want_number), rel=1e-9)
