@@ -36,7 +36,7 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def report_line() -> Column:
-    """``<state> <MonthName><TAB><avg_temp>`` with Java's shortest double text."""
+    """``<state> <MonthName><TAB><avg_temp>``; the number is Java's ``Double.toString`` text."""
     return F.concat(
         F.col("state"), F.lit(" "), F.col("month_name"), F.lit("\t"), F.col("avg_temp").cast("string")
     )

@@ -82,14 +82,18 @@ class LastReadingTable:
         if batch_id in {b for _, b, _ in log}:
             return False
         version = (log[-1][0] + 1) if log else 1
-        held = self.spark.read.parquet(log[-1][2]) if log else None
+        held = self.spark.read.schema(batch.schema).parquet(log[-1][2]) if log else None
         incoming = last_per_station(batch)
         if held is not None:
             incoming = held.unionByName(incoming.select(*held.columns))
         folder = os.path.join(self._versions_path, f"{version:06d}-{uuid.uuid4().hex}")
         last_per_station(incoming).write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(version, batch_id, folder)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("int").alias("version"),
+            F.lit(batch_id).alias("batch_id"),
+            F.lit(folder).alias("folder"),
+        )
+        entry.write.mode("append").parquet(self._log_path)
         self._log_rows = [*log, (version, batch_id, folder)]
         return True
 
