@@ -53,5 +53,14 @@ def last_line_not_latest(readings: DataFrame) -> DataFrame:
 
 
 def last_position_per_station(readings: DataFrame) -> DataFrame:
-    """``station_id`` and the (file_rank, line_pos) struct of its last row."""
-    return readings.groupBy("station_id").agg(F.max(F.struct(*ORDER_COLUMNS)).alias("_last_pos"))
+    """``station_id`` and the (file_rank, line_pos) struct of its last row.
+
+    Two hash aggregations with fixed-width buffers: the greatest line per
+    station and file, then per station the line of its greatest file.
+    Both are partial on the map side and need no sort of the readings.
+    """
+    per_file = readings.groupBy("station_id", "file_rank").agg(F.max("line_pos").alias("line_pos"))
+    last = per_file.groupBy("station_id").agg(
+        F.max("file_rank").alias("file_rank"), F.max_by("line_pos", "file_rank").alias("line_pos")
+    )
+    return last.select("station_id", F.struct("file_rank", "line_pos").alias("_last_pos"))
