@@ -13,31 +13,47 @@ identically when a task is retried.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# File names that appear unchanged in the scan's file metadata.
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9._-]+")
+
+
+def _line_columns(rank: Column) -> list[Column]:
+    return [
+        rank.cast("int").alias("file_rank"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+        ).alias("line_no"),
+        F.col("value").alias("line"),
+    ]
+
 
 def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read ``paths`` in the given order; a file's rank is its 1-based position.
 
-    Each path must name one file (expand folders to a sorted list first),
-    so that the rank is a property of the scan it comes from.
+    Each path must name one file (expand folders to a sorted list first).
+    When the file names are distinct and plain, all files are read by one
+    scan and each line's rank is looked up by its file name in a literal
+    map as long as the path list itself; otherwise each file is read by its
+    own scan tagged with its rank.
     """
     if not paths:
         raise ValueError("no text files given")
+    names = [os.path.basename(p.rstrip("/")) for p in paths]
+    if len(set(names)) == len(names) and all(_PLAIN_NAME.fullmatch(n) for n in names):
+        rank_of = F.create_map(*[x for rank, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(rank))])
+        return spark.read.text(list(paths)).select(*_line_columns(rank_of[F.col("_metadata.file_name")]))
     scans = [
-        spark.read.text(p).select(
-            F.lit(rank).cast("int").alias("file_rank"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.struct(
-                F.col("_metadata.file_block_start").alias("block_start"),
-                F.monotonically_increasing_id().alias("row_id"),
-            ).alias("line_no"),
-            F.col("value").alias("line"),
-        )
+        spark.read.text(p).select(*_line_columns(F.lit(rank)))
         for rank, p in enumerate(paths, start=1)
     ]
     return reduce(DataFrame.unionByName, scans)

@@ -91,3 +91,15 @@ def test_scan_readings_from_text_matches_table(spark, scratch):
     files = spark.read.parquet(os.path.join(folder, "reading_files.parquet"))
     from_table = scan_readings(_lines(spark, folder, "reading_lines"), files).select(*cols).collect()
     assert_same_rows([tuple(r) for r in from_text], [tuple(r) for r in from_table], "scan")
+
+
+def test_same_file_names_in_two_folders_keep_their_ranks(spark, scratch):
+    a = os.path.join(scratch, "a")
+    b = os.path.join(scratch, "b")
+    os.makedirs(a)
+    os.makedirs(b)
+    for folder, lines in ((a, ["x 1", "x 2"]), (b, ["y 1"])):
+        with open(os.path.join(folder, "2006.txt"), "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+    got = [(r.file_rank, r.line) for r in read_text_lines(spark, [os.path.join(b, "2006.txt"), os.path.join(a, "2006.txt")]).orderBy("file_rank", "line_no").collect()]
+    assert got == [(1, "y 1"), (2, "x 1"), (2, "x 2")]
