@@ -217,3 +217,16 @@ def test_command_line_over_line_tables(spark, scratch):
         want_head, want_number = row.line.split("\t")
         assert head == want_head
         assert float(number) == pytest.approx(float(want_number), rel=1e-9)
+
+
+def test_audit_command_writes_every_check(spark, scratch):
+    from isotherm.__main__ import AUDIT_CHECKS
+    from isotherm.plans import jobs
+    from tests.conftest import table_folder
+
+    folder = table_folder("odd")
+    output = os.path.join(scratch, "audit")
+    assert main(["audit", "--tables", folder, "--output", output]) == 0
+    for name in AUDIT_CHECKS:
+        written = spark.read.parquet(os.path.join(output, name)).count()
+        assert written == getattr(jobs, name)(spark, folder).count(), name
