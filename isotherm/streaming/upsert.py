@@ -27,6 +27,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,8 +60,8 @@ class LastReadingTable:
     def _read_log(self) -> list[tuple[int, str, str]]:
         try:
             rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
         return sorted((r.version, r.batch_id, r.folder) for r in rows)
@@ -112,7 +113,7 @@ def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFr
     staged_path = os.path.join(table.root, "staged", uuid.uuid4().hex)
     per_file = last_per_station(readings, partition_by=("station_id", "file_rank"))
     per_file.write.partitionBy("file_rank").parquet(staged_path)
-    staged = table.spark.read.parquet(staged_path).select(*readings.columns)
+    staged = table.spark.read.schema(per_file.schema).parquet(staged_path).select(*readings.columns)
     ranks = sorted(r.file_rank for r in staged.select("file_rank").distinct().collect())
     done = table.merged_batches()
     for rank in ranks:

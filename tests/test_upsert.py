@@ -79,3 +79,10 @@ def test_upsert_job_matches_last_per_station(spark):
     assert_same_rows(
         _rows(jobs.last_reading_upsert(spark, folder)), _rows(jobs.last_per_station(spark, folder)), "job"
     )
+
+
+def test_empty_readings_give_an_empty_table(spark, scratch):
+    readings = spark.read.parquet(os.path.join(table_folder("sf0.001"), "readings.parquet")).limit(0)
+    table = LastReadingTable(spark, os.path.join(scratch, "table"))
+    assert merge_files_in_order(table, readings).collect() == []
+    assert table.merged_batches() == set()
