@@ -27,7 +27,8 @@ flagged AS (
          EXISTS (SELECT 1 FROM last_line AS l
                  WHERE l.station_id = p.station_id AND l.file_rank = p.file_rank AND l.line_pos = p.line_pos) AS is_last
   FROM parsed AS p
-  WHERE substr(p.date_raw, 5, 2) NOT IN ('01','02','03','04','05','06','07','08','09','10','11','12')
+  WHERE p.date_raw IS NULL
+     OR substr(p.date_raw, 5, 2) NOT IN ('01','02','03','04','05','06','07','08','09','10','11','12')
 )
 SELECT file_rank, line_pos, station_id, date_raw, month, usable AS fatal_all, usable AND is_last AS fatal_last
 FROM flagged

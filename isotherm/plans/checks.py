@@ -22,7 +22,7 @@ def bad_month_readings(stations: DataFrame, readings: DataFrame, country: str =
     """
     month = month_of("date_raw")
     bad = readings.select("file_rank", "line_pos", "station_id", "date_raw", "temp_raw", "count_raw").filter(
-        ~month.isin(*MONTH_TEXTS)
+        month.isNull() | ~month.isin(*MONTH_TEXTS)
     )
     usable_ids = (
         filter_stations(stations, country).select("station_id").distinct().withColumn("_usable", F.lit(True))

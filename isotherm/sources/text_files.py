@@ -51,7 +51,12 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     names = [os.path.basename(p.rstrip("/")) for p in paths]
     if len(set(names)) == len(names) and all(_PLAIN_NAME.fullmatch(n) for n in names):
         rank_of = F.create_map(*[x for rank, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(rank))])
-        return spark.read.text(list(paths)).select(*_line_columns(rank_of[F.col("_metadata.file_name")]))
+        name = F.col("_metadata.file_name")
+        # A folder or pattern in the list would yield files of other names.
+        rank = F.coalesce(
+            rank_of[name], F.raise_error(F.concat(F.lit("read a file that is not in the list: "), name))
+        )
+        return spark.read.text(list(paths)).select(*_line_columns(rank))
     scans = [
         spark.read.text(p).select(*_line_columns(F.lit(rank)))
         for rank, p in enumerate(paths, start=1)

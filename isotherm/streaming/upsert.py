@@ -77,10 +77,14 @@ class LastReadingTable:
             return None
         return self.spark.read.parquet(log[-1][2])
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` into the table; returns False when ``batch_id`` was merged before."""
+    def merge(self, batch: DataFrame, batch_id: str, skip_if_merged: bool = True) -> bool:
+        """Merge ``batch`` into the table.
+
+        Returns False, changing nothing, when ``skip_if_merged`` is set and
+        ``batch_id`` is already in the log.
+        """
         log = self._log()
-        if batch_id in {b for _, b, _ in log}:
+        if skip_if_merged and batch_id in {b for _, b, _ in log}:
             return False
         version = (log[-1][0] + 1) if log else 1
         held = self.spark.read.schema(batch.schema).parquet(log[-1][2]) if log else None
@@ -131,12 +135,13 @@ def merge_stream(
 ) -> StreamingQuery:
     """Merge every micro-batch of a readings stream into ``table``.
 
-    The micro-batch id becomes the batch id, so a batch the engine replays
-    after a failure is recognised and skipped; the merge rule would leave
-    the content unchanged even without that check.
+    Micro-batch ids restart with a new checkpoint, so they cannot tell a
+    replayed batch from a new one; every micro-batch is merged and its id
+    is only recorded.  A batch the engine replays after a failure is merged
+    again, which the maximum rule leaves without effect on the content.
     """
     handler: Callable[[DataFrame, int], None] = lambda df, epoch: (
-        table.merge(df, f"epoch={epoch}") if not df.isEmpty() else None
+        table.merge(df, f"stream epoch={epoch}", skip_if_merged=False) if not df.isEmpty() else None
     )
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger_once:

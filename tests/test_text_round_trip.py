@@ -103,3 +103,12 @@ def test_same_file_names_in_two_folders_keep_their_ranks(spark, scratch):
             f.write("".join(line + "\n" for line in lines))
     got = [(r.file_rank, r.line) for r in read_text_lines(spark, [os.path.join(b, "2006.txt"), os.path.join(a, "2006.txt")]).orderBy("file_rank", "line_no").collect()]
     assert got == [(1, "y 1"), (2, "x 1"), (2, "x 2")]
+
+
+def test_a_folder_in_the_file_list_fails_instead_of_losing_lines(spark, scratch):
+    folder = os.path.join(scratch, "2006")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part1.txt"), "w", encoding="utf-8") as f:
+        f.write("x 1\n")
+    with pytest.raises(Exception, match="not in the list"):
+        read_text_lines(spark, [folder]).collect()

@@ -86,3 +86,14 @@ def test_empty_readings_give_an_empty_table(spark, scratch):
     table = LastReadingTable(spark, os.path.join(scratch, "table"))
     assert merge_files_in_order(table, readings).collect() == []
     assert table.merged_batches() == set()
+
+
+def test_second_stream_with_new_checkpoint_is_not_skipped(spark, scratch):
+    schema = "station_id string, wban string, date_raw string, temp_raw string, count_raw string, rest_raw string, file_rank int, line_pos bigint"
+    table = LastReadingTable(spark, os.path.join(scratch, "table"))
+    for i, (rank, temp) in enumerate([(1, "1.0"), (2, "2.0")]):
+        landing = os.path.join(scratch, f"landing{i}")
+        spark.createDataFrame([("7", "9", "20060101", temp, "1", None, rank, 0)], schema).write.parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        merge_stream(table, stream, os.path.join(scratch, f"checkpoint{i}")).awaitTermination(300)
+    assert [r.temp_raw for r in table.current().collect()] == ["2.0"]
