@@ -24,6 +24,21 @@ from pyspark.sql import functions as F
 # File names that appear unchanged in the scan's file metadata.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
+# ASCII characters a URI path keeps as they are; the scan reports other
+# ASCII characters, and Unicode spaces and controls, percent-encoded.
+_URI_PATH_SAFE = "!$&'()*+,;=:@~-._"
+
+
+def _reported_name(name: str) -> str:
+    """A file name as the scan's ``_metadata.file_name`` reports it."""
+
+    def keep(c: str) -> bool:
+        if c.isascii():
+            return c.isalnum() or c in _URI_PATH_SAFE
+        return c.isprintable() and not c.isspace()
+
+    return "".join(c if keep(c) else "".join(f"%{b:02X}" for b in c.encode()) for c in name)
+
 
 def _line_columns(rank: Column) -> list[Column]:
     return [
@@ -40,11 +55,12 @@ def _line_columns(rank: Column) -> list[Column]:
 def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read ``paths`` in the given order; a file's rank is its 1-based position.
 
-    Each path must name one file (expand folders to a sorted list first).
-    When the file names are distinct and plain, all files are read by one
-    scan and each line's rank is looked up by its file name in a literal
-    map as long as the path list itself; otherwise each file is read by its
-    own scan tagged with its rank.
+    Each path must name one file (expand folders to a sorted list first);
+    a folder or pattern fails the read.  When the file names are distinct
+    and plain, all files are read by one scan and each line's rank is
+    looked up by its file name in a literal map as long as the path list
+    itself; otherwise each file is read by its own scan tagged with its
+    rank, which suits lists of up to a few hundred files.
     """
     if not paths:
         raise ValueError("no text files given")
@@ -57,8 +73,12 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             rank_of[name], F.raise_error(F.concat(F.lit("read a file that is not in the list: "), name))
         )
         return spark.read.text(list(paths)).select(*_line_columns(rank))
-    scans = [
-        spark.read.text(p).select(*_line_columns(F.lit(rank)))
-        for rank, p in enumerate(paths, start=1)
-    ]
+    scans = []
+    for rank, (path, name) in enumerate(zip(paths, names), start=1):
+        # Each scan must read exactly the named file, not a folder or pattern.
+        same_file = F.col("_metadata.file_name") == F.lit(_reported_name(name))
+        checked = F.when(same_file, F.lit(rank)).otherwise(
+            F.raise_error(F.concat(F.lit(f"{path} is not a single file; it holds "), F.col("_metadata.file_name")))
+        )
+        scans.append(spark.read.text(path).select(*_line_columns(checked)))
     return reduce(DataFrame.unionByName, scans)

@@ -87,11 +87,13 @@ class LastReadingTable:
         if skip_if_merged and batch_id in {b for _, b, _ in log}:
             return False
         version = (log[-1][0] + 1) if log else 1
-        held = self.spark.read.schema(batch.schema).parquet(log[-1][2]) if log else None
-        incoming = last_per_station(batch)
-        if held is not None:
-            incoming = held.unionByName(incoming.select(*held.columns))
+        incoming = batch
+        if log:
+            held = self.spark.read.schema(batch.schema).parquet(log[-1][2])
+            incoming = held.unionByName(batch.select(*held.columns))
         folder = os.path.join(self._versions_path, f"{version:06d}-{uuid.uuid4().hex}")
+        # One rank-1 window over held and incoming rows; it is limited on the
+        # map side, so the batch is reduced before the shuffle.
         last_per_station(incoming).write.mode("errorifexists").parquet(folder)
         entry = self.spark.range(0, 1, 1, 1).select(
             F.lit(version).cast("int").alias("version"),

@@ -112,3 +112,26 @@ def test_a_folder_in_the_file_list_fails_instead_of_losing_lines(spark, scratch)
         f.write("x 1\n")
     with pytest.raises(Exception, match="not in the list"):
         read_text_lines(spark, [folder]).collect()
+
+
+def test_names_that_need_encoding_use_the_checked_scan(spark, scratch):
+    folder = os.path.join(scratch, "my dir")
+    os.makedirs(folder)
+    paths = []
+    for name, line in (("20 06%.txt", "a 1"), ("2007+ü.txt", "b 2")):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(line + "\n")
+        paths.append(path)
+    got = [(r.file_rank, r.line) for r in read_text_lines(spark, paths).orderBy("file_rank").collect()]
+    assert got == [(1, "a 1"), (2, "b 2")]
+
+
+def test_a_folder_among_repeated_names_fails(spark, scratch):
+    a = os.path.join(scratch, "a")
+    os.makedirs(os.path.join(a, "sub"))
+    for path in (os.path.join(a, "x.txt"), os.path.join(a, "sub", "x.txt"), os.path.join(a, "sub", "y.txt")):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("z 1\n")
+    with pytest.raises(Exception, match="not a single file"):
+        read_text_lines(spark, [os.path.join(a, "x.txt"), os.path.join(a, "sub", "x.txt"), os.path.join(a, "sub")]).collect()
