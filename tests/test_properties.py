@@ -136,3 +136,37 @@ def test_monthly_report_matches_brute_force(spark, stations, readings, keep):
             assert math.isnan(got[k]), k
         else:
             assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9), k
+
+
+def java_split(text, pattern):
+    """Python model of Java's String.split(regex): trailing empty strings are removed."""
+    parts = re.split(pattern, text)
+    if len(parts) == 1:
+        return parts
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+line_text = st.text(alphabet="ab1.  \t\r\x0b\x0c,\"", max_size=24)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line_text, min_size=30, max_size=120))
+def test_tokenising_follows_java_split(spark, lines):
+    from isotherm.functions import comma_fields, whitespace_tokens
+    from isotherm.sources import reading_line_error
+
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    rows = df.select(
+        whitespace_tokens("line").alias("w"), comma_fields("line").alias("c"), reading_line_error("line").alias("e")
+    ).collect()
+    for text, row in zip(lines, rows):
+        want_w = java_split(text, r"[ \t\n\x0b\f\r]+")
+        want_c = java_split(text, ",")
+        # An all-separator text gives no field in Java and one empty field here;
+        # both are shorter than any layout needs.
+        assert row.w == (want_w or [""]), repr(text)
+        assert row.c == (want_c or [""]), repr(text)
+        want_e = "short" if len(want_w) < 5 else ("short_date" if len(want_w[2]) < 6 else None)
+        assert row.e == want_e, repr(text)
