@@ -142,6 +142,11 @@ def station_month_sums(spark: SparkSession, folder: str) -> DataFrame:
     return counted_groups(sums).select("station_id", "month", "n_rows", "sum_weight", "sum_total")
 
 
+def state_month_station_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stations and counted readings behind each every-reading monthly mean."""
+    return monthly.state_month_station_counts(_stations(spark, folder), _readings(spark, folder))
+
+
 def report_text_all(spark: SparkSession, folder: str) -> DataFrame:
     """The every-reading report as numbered text lines in the yearly job's order."""
     return report_lines(avg_temp_state_month_all(spark, folder))

@@ -84,6 +84,23 @@ def monthly_report(
     return with_month_name(sums.select("state", *keys, weighted_mean().alias("avg_temp")))
 
 
+def state_month_station_counts(
+    stations: DataFrame, readings: DataFrame, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """Distinct stations and counted readings behind each every-reading (state, month) mean.
+
+    A mean resting on one or two stations says less than one resting on
+    dozens.  Counted readings are those whose measures parse; a station
+    listed twice in a state counts once among ``n_stations`` but its
+    readings count per listing, as they do in the mean.
+    """
+    per_station = counted_groups(station_sums(readings, ("month",), keep="all"))
+    joined = join_readings(filter_stations(stations, country), per_station)
+    return joined.groupBy("state", "month").agg(
+        F.count_distinct("station_id").alias("n_stations"), F.sum("n_rows").alias("n_rows")
+    )
+
+
 def state_report(
     stations: DataFrame, readings: DataFrame, keep: str = "all", country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
@@ -169,6 +186,7 @@ __all__ = [
     "last_vs_all_gap",
     "monthly_report",
     "rejected_rows",
+    "state_month_station_counts",
     "state_report",
     "state_sums",
     "station_report",
