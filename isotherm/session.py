@@ -37,19 +37,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
     Tables that cut lineage or persist state between runs live under it,
-    so every executor and a restarted driver see them.  Only a local-mode
-    session without the setting gets a fresh temporary folder, which is
-    then recorded as its checkpoint folder; on a cluster the setting is
-    required.
+    so every executor and a restarted driver see them.  The setting is read
+    from the session, then from the context's checkpoint folder.  Only a
+    local-mode session with neither gets a fresh temporary folder, which
+    becomes its checkpoint folder; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    context = spark.sparkContext
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
     )
     if path:
         return path
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="isotherm-checkpoints-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
+    context.setCheckpointDir(path)
     return path
