@@ -33,25 +33,27 @@ def build_session(app_name: str = "isotherm", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
+# Fallback folders of local sessions that have no shared folder configured.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
     Tables that cut lineage or persist state between runs live under it,
-    so every executor and a restarted driver see them.  The setting is read
-    from the session, then from the context's checkpoint folder.  Only a
-    local-mode session with neither gets a fresh temporary folder, which
-    becomes its checkpoint folder; on a cluster the setting is required.
+    so every executor and a restarted driver see them.  Only a local-mode
+    session without the setting gets a fresh temporary folder (the same
+    one for every call in that session), which also becomes its checkpoint
+    folder; on a cluster the setting is required.
     """
     context = spark.sparkContext
-    path = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getConf().get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-    )
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
     if path:
         return path
     if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="isotherm-checkpoints-")
-    context.setCheckpointDir(path)
-    return path
+    app = context.applicationId
+    if app not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="isotherm-checkpoints-")
+        context.setCheckpointDir(_LOCAL_FALLBACK[app])
+    return _LOCAL_FALLBACK[app]

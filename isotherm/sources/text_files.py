@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,30 @@ def _reported_name(name: str) -> str:
     return "".join(c if keep(c) else "".join(f"%{b:02X}" for b in c.encode()) for c in name)
 
 
+def _reported_path_suffix(path: str) -> str:
+    """The end of ``_metadata.file_path`` that a scan of exactly ``path`` reports.
+
+    Local paths are made absolute, so the whole path must match; a relative
+    path on another file system is matched by its relative part.
+    """
+    parsed = urlparse(path)
+    if parsed.scheme and len(parsed.scheme) > 1:
+        plain = parsed.path
+    elif os.path.isabs(path) or os.path.exists(path):
+        plain = os.path.abspath(path)
+    else:
+        plain = "/" + path
+    return "/".join(_reported_name(part) for part in plain.split("/"))
+
+
+def _checked_rank(rank: Column, expected_suffix: Column, what: str) -> Column:
+    """``rank`` when the scanned file is the listed one; otherwise the read fails."""
+    same_file = F.col("_metadata.file_path").endswith(expected_suffix)
+    return F.when(same_file, rank).otherwise(
+        F.raise_error(F.concat(F.lit(what), F.col("_metadata.file_path")))
+    )
+
+
 def _line_columns(rank: Column) -> list[Column]:
     return [
         rank.cast("int").alias("file_rank"),
@@ -67,18 +92,20 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     names = [os.path.basename(p.rstrip("/")) for p in paths]
     if len(set(names)) == len(names) and all(_PLAIN_NAME.fullmatch(n) for n in names):
         rank_of = F.create_map(*[x for rank, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(rank))])
+        path_of = F.create_map(
+            *[x for p, n in zip(paths, names) for x in (F.lit(n), F.lit(_reported_path_suffix(p)))]
+        )
         name = F.col("_metadata.file_name")
-        # A folder or pattern in the list would yield files of other names.
-        rank = F.coalesce(
-            rank_of[name], F.raise_error(F.concat(F.lit("read a file that is not in the list: "), name))
+        # A folder or pattern in the list yields files that are not listed.
+        rank = _checked_rank(
+            rank_of[name], F.coalesce(path_of[name], F.lit("\n")), "read a file that is not in the list: "
         )
         return spark.read.text(list(paths)).select(*_line_columns(rank))
     scans = []
-    for rank, (path, name) in enumerate(zip(paths, names), start=1):
-        # Each scan must read exactly the named file, not a folder or pattern.
-        same_file = F.col("_metadata.file_name") == F.lit(_reported_name(name))
-        checked = F.when(same_file, F.lit(rank)).otherwise(
-            F.raise_error(F.concat(F.lit(f"{path} is not a single file; it holds "), F.col("_metadata.file_name")))
+    for rank, path in enumerate(paths, start=1):
+        # Each scan must read exactly the listed file, not a folder or pattern.
+        checked = _checked_rank(
+            F.lit(rank), F.lit(_reported_path_suffix(path)), f"{path} is not a single file; it holds "
         )
         scans.append(spark.read.text(path).select(*_line_columns(checked)))
     return reduce(DataFrame.unionByName, scans)

@@ -34,9 +34,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # A shared folder for jobs that persist tables; set only where none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session
     session.stop()
 

@@ -6,8 +6,11 @@ from isotherm.session import RECOMMENDED_CONF, shared_dir
 
 
 def test_shared_dir_reads_the_checkpoint_setting(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert configured and shared_dir(spark) == configured
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert shared_dir(spark) == configured
+    else:
+        assert shared_dir(spark) == shared_dir(spark)
 
 
 def test_recommended_settings_enable_adaptive_execution():

@@ -135,3 +135,29 @@ def test_a_folder_among_repeated_names_fails(spark, scratch):
             f.write("z 1\n")
     with pytest.raises(Exception, match="not a single file"):
         read_text_lines(spark, [os.path.join(a, "x.txt"), os.path.join(a, "sub", "x.txt"), os.path.join(a, "sub")]).collect()
+
+
+def test_a_folder_holding_a_listed_name_fails(spark, scratch):
+    os.makedirs(os.path.join(scratch, "arch"))
+    for path in (os.path.join(scratch, "y.txt"), os.path.join(scratch, "arch", "y.txt")):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("z 1\n")
+    with pytest.raises(Exception, match="not in the list"):
+        read_text_lines(spark, [os.path.join(scratch, "y.txt"), os.path.join(scratch, "arch")]).collect()
+
+
+def test_a_pattern_in_a_folder_part_fails(spark, scratch):
+    for sub in ("d1", "d2"):
+        os.makedirs(os.path.join(scratch, sub))
+        with open(os.path.join(scratch, sub, "x.txt"), "w", encoding="utf-8") as f:
+            f.write("z 1\n")
+    with pytest.raises(Exception, match="not in the list|not a single file"):
+        read_text_lines(spark, [os.path.join(scratch, "d*", "x.txt")]).collect()
+
+
+def test_listed_paths_are_matched_as_the_scan_reports_them():
+    from isotherm.sources.text_files import _reported_path_suffix
+
+    assert _reported_path_suffix("/data/my dir/20 06%.txt") == "/data/my%20dir/20%2006%25.txt"
+    assert _reported_path_suffix("hdfs://nn:8020/in/2006.txt") == "/in/2006.txt"
+    assert _reported_path_suffix("no/such/relative.txt") == "/no/such/relative.txt"
