@@ -132,11 +132,26 @@ def last_vs_all_gap(stations: DataFrame, readings: DataFrame, country: str = DEF
     """
     measured = with_month(with_measures(readings))
     counted = F.col("total_temp").isNotNull()
-    groups = measured.groupBy("station_id", "month").agg(
+    # Hash aggregations only (fixed-width buffers): first per station, month
+    # and file, keeping the file's greatest line with its measures; then per
+    # station and month, keeping the greatest file's line.  Rows with equal
+    # positions are copies, so either copy's measures are the same.
+    per_file = measured.groupBy("station_id", "month", "file_rank").agg(
         F.count("total_temp").alias("n_rows"),
         F.sum(F.when(counted, F.col("obs_count"))).alias("sum_weight"),
         F.sum("total_temp").alias("sum_total"),
-        F.max(F.struct("file_rank", "line_pos", "obs_count", "total_temp")).alias("_last"),
+        F.max("line_pos").alias("line_pos"),
+        F.max_by("obs_count", "line_pos").alias("last_weight"),
+        F.max_by("total_temp", "line_pos").alias("last_total"),
+    )
+    groups = per_file.groupBy("station_id", "month").agg(
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS],
+        F.struct(
+            F.max("file_rank").alias("file_rank"),
+            F.max_by("line_pos", "file_rank").alias("line_pos"),
+            F.max_by("last_weight", "file_rank").alias("obs_count"),
+            F.max_by("last_total", "file_rank").alias("total_temp"),
+        ).alias("_last"),
     )
     station_last = F.max("_last").over(Window.partitionBy("station_id"))
     is_last = F.col("_last") == station_last
