@@ -7,9 +7,10 @@ only each station's last reading in input order, as the yearly job does;
 ``keep="all"`` counts every reading and gives the true monthly mean.
 
 Plan shape, both modes: the readings are reduced to additive sums per
-station and key (after the last-reading dedup in ``keep="last"``), those
-sums are joined to the usable catalog rows, and the joined sums are added
-up per state and key.  A station listed twice in the catalog therefore
+station and key (after the last-reading dedup in ``keep="last"``, whose
+partial group limit ships at most one row per station from each map
+task), those sums are joined to the usable catalog rows, and the joined
+sums are added up per state and key.  A station listed twice in the catalog therefore
 contributes twice, as each listing matches.
 """
 
@@ -38,10 +39,55 @@ def _with_keys(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return readings
 
 
-def _chosen_readings(readings: DataFrame, keep: str) -> DataFrame:
-    if keep not in KEEP_MODES:
-        raise ValueError(f"keep must be one of {KEEP_MODES}, not {keep!r}")
-    return last_per_station(readings) if keep == "last" else readings
+LAST_COLUMNS = ("n_last", "weight_last", "total_last")
+
+
+def sums_with_last(readings: DataFrame, keys: Sequence[str] = ("month",)) -> DataFrame:
+    """Per station and key: every-reading sums and the keep-last sums.
+
+    ``n_rows``, ``sum_weight``, ``sum_total`` count every reading whose
+    measures parse.  ``n_last``, ``weight_last``, ``total_last`` are the
+    same for the station's last reading alone, in the one group that holds
+    it (zero and null elsewhere).  Numbers are parsed after the last row is
+    chosen, so a station whose last line is not numeric counts nothing for
+    keep-last rather than falling back to an earlier line.
+
+    Only hash aggregations over fixed-width buffers touch the readings:
+    per station, key and file the sums and the file's greatest line with
+    its measures, then per station and key the greatest file's line.  A
+    window over each station's few groups then finds the group holding the
+    station's last row.  Rows with equal positions are copies, so either
+    copy's measures are the same.
+    """
+    measured = _with_keys(with_measures(readings), keys)
+    counted = F.col("total_temp").isNotNull()
+    per_file = measured.groupBy("station_id", *keys, "file_rank").agg(
+        F.count("total_temp").alias("n_rows"),
+        F.sum(F.when(counted, F.col("obs_count"))).alias("sum_weight"),
+        F.sum("total_temp").alias("sum_total"),
+        F.max("line_pos").alias("line_pos"),
+        F.max_by("obs_count", "line_pos").alias("last_weight"),
+        F.max_by("total_temp", "line_pos").alias("last_total"),
+    )
+    groups = per_file.groupBy("station_id", *keys).agg(
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS],
+        F.struct(
+            F.max("file_rank").alias("file_rank"),
+            F.max_by("line_pos", "file_rank").alias("line_pos"),
+            F.max_by("last_weight", "file_rank").alias("obs_count"),
+            F.max_by("last_total", "file_rank").alias("total_temp"),
+        ).alias("_last"),
+    )
+    station_last = F.max("_last").over(Window.partitionBy("station_id"))
+    last_counted = (F.col("_last") == station_last) & F.col("_last.total_temp").isNotNull()
+    return groups.select(
+        "station_id",
+        *keys,
+        *SUM_COLUMNS,
+        last_counted.cast("bigint").alias("n_last"),
+        F.when(last_counted, F.col("_last.obs_count")).alias("weight_last"),
+        F.when(last_counted, F.col("_last.total_temp")).alias("total_last"),
+    )
 
 
 def station_sums(readings: DataFrame, keys: Sequence[str] = ("month",), keep: str = "all") -> DataFrame:
@@ -51,8 +97,10 @@ def station_sums(readings: DataFrame, keys: Sequence[str] = ("month",), keep: st
     not numeric counts nothing rather than falling back to an earlier line.
     Groups may have ``n_rows = 0``; :func:`state_sums` drops them at the end.
     """
-    chosen = _with_keys(_chosen_readings(readings, keep), keys)
-    return measure_sums(with_measures(chosen), ["station_id", *keys])
+    if keep not in KEEP_MODES:
+        raise ValueError(f"keep must be one of {KEEP_MODES}, not {keep!r}")
+    chosen = last_per_station(readings) if keep == "last" else readings
+    return measure_sums(with_measures(_with_keys(chosen, keys)), ["station_id", *keys])
 
 
 def state_sums(
@@ -130,40 +178,7 @@ def last_vs_all_gap(stations: DataFrame, readings: DataFrame, country: str = DEF
     rows are a subset of all rows, so a key with keep-last rows always has
     every-reading rows too.
     """
-    measured = with_month(with_measures(readings))
-    counted = F.col("total_temp").isNotNull()
-    # Hash aggregations only (fixed-width buffers): first per station, month
-    # and file, keeping the file's greatest line with its measures; then per
-    # station and month, keeping the greatest file's line.  Rows with equal
-    # positions are copies, so either copy's measures are the same.
-    per_file = measured.groupBy("station_id", "month", "file_rank").agg(
-        F.count("total_temp").alias("n_rows"),
-        F.sum(F.when(counted, F.col("obs_count"))).alias("sum_weight"),
-        F.sum("total_temp").alias("sum_total"),
-        F.max("line_pos").alias("line_pos"),
-        F.max_by("obs_count", "line_pos").alias("last_weight"),
-        F.max_by("total_temp", "line_pos").alias("last_total"),
-    )
-    groups = per_file.groupBy("station_id", "month").agg(
-        *[F.sum(c).alias(c) for c in SUM_COLUMNS],
-        F.struct(
-            F.max("file_rank").alias("file_rank"),
-            F.max_by("line_pos", "file_rank").alias("line_pos"),
-            F.max_by("last_weight", "file_rank").alias("obs_count"),
-            F.max_by("last_total", "file_rank").alias("total_temp"),
-        ).alias("_last"),
-    )
-    station_last = F.max("_last").over(Window.partitionBy("station_id"))
-    is_last = F.col("_last") == station_last
-    last_counted = is_last & F.col("_last.total_temp").isNotNull()
-    per_group = groups.select(
-        "station_id",
-        "month",
-        *SUM_COLUMNS,
-        last_counted.cast("bigint").alias("n_last"),
-        F.when(last_counted, F.col("_last.obs_count")).alias("weight_last"),
-        F.when(last_counted, F.col("_last.total_temp")).alias("total_last"),
-    )
+    per_group = sums_with_last(readings, ("month",))
     joined = join_readings(filter_stations(stations, country), per_group)
     sums = counted_groups(
         joined.groupBy("state", "month").agg(

@@ -22,8 +22,9 @@ def test_no_python_in_any_plan(spark, name):
     assert "PythonUDF" not in text and "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_keep_last_limits_rows_before_the_shuffle(spark):
-    text = plan_text(jobs.avg_temp_state_month(spark, table_folder("sf0.001")))
+@pytest.mark.parametrize("name", ["last_per_station", "avg_temp_state_month"])
+def test_keep_last_limits_rows_before_the_shuffle(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, table_folder("sf0.001")))
     # The tree prints parents first: below the exchange on station_id there
     # must be a partial group limit, so each map task ships one row per station.
     exchange = text.index("Exchange hashpartitioning(station_id")
@@ -32,6 +33,12 @@ def test_keep_last_limits_rows_before_the_shuffle(spark):
     assert "Partial" in limit_line
 
 
+@pytest.mark.parametrize("name", ["avg_temp_state_month", "avg_temp_state_month_all", "last_vs_all_gap"])
+def test_reports_use_no_sort_aggregation(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, table_folder("sf0.001")))
+    assert "SortAggregate" not in text and "partial_" in text
+
+
 def test_keep_all_aggregates_before_joining(spark):
     df = jobs.avg_temp_state_month_all(spark, table_folder("sf0.001"))
     text = plan_text(df)
