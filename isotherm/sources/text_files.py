@@ -14,10 +14,10 @@ identically when a task is retried.
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +41,25 @@ def _reported_name(name: str) -> str:
     return "".join(c if keep(c) else "".join(f"%{b:02X}" for b in c.encode()) for c in name)
 
 
-def _reported_path_suffix(path: str) -> str:
+# "scheme:" or "scheme://authority" before the absolute path of a qualified path.
+_SCHEME_AUTHORITY = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?(?=/)")
+
+
+def _reported_path_suffix(path: str, local_default: bool = True) -> str:
     """The end of ``_metadata.file_path`` that a scan of exactly ``path`` reports.
 
-    Local paths are made absolute, so the whole path must match; a relative
-    path on another file system is matched by its relative part.
+    The path is normalised as the file system client does (repeated and
+    trailing slashes, ``.`` and ``..``).  Relative paths are made absolute
+    when the default file system is local, so the whole path must match;
+    otherwise they are matched by their relative part.
     """
-    parsed = urlparse(path)
-    if parsed.scheme and len(parsed.scheme) > 1:
-        plain = parsed.path
-    elif os.path.isabs(path) or os.path.exists(path):
+    qualified = _SCHEME_AUTHORITY.match(path)
+    if qualified:
+        plain = posixpath.normpath(path[qualified.end():] or "/")
+    elif path.startswith("/") or local_default:
         plain = os.path.abspath(path)
     else:
-        plain = "/" + path
+        plain = "/" + posixpath.normpath(path)
     return "/".join(_reported_name(part) for part in plain.split("/"))
 
 
@@ -90,10 +96,11 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         raise ValueError("no text files given")
     names = [os.path.basename(p.rstrip("/")) for p in paths]
+    local_default = spark.conf.get("spark.hadoop.fs.defaultFS", "file:///").startswith("file:")
     if len(set(names)) == len(names) and all(_PLAIN_NAME.fullmatch(n) for n in names):
         rank_of = F.create_map(*[x for rank, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(rank))])
         path_of = F.create_map(
-            *[x for p, n in zip(paths, names) for x in (F.lit(n), F.lit(_reported_path_suffix(p)))]
+            *[x for p, n in zip(paths, names) for x in (F.lit(n), F.lit(_reported_path_suffix(p, local_default)))]
         )
         name = F.col("_metadata.file_name")
         # A folder or pattern in the list yields files that are not listed.
@@ -105,7 +112,7 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for rank, path in enumerate(paths, start=1):
         # Each scan must read exactly the listed file, not a folder or pattern.
         checked = _checked_rank(
-            F.lit(rank), F.lit(_reported_path_suffix(path)), f"{path} is not a single file; it holds "
+            F.lit(rank), F.lit(_reported_path_suffix(path, local_default)), f"{path} is not a single file; it holds "
         )
         scans.append(spark.read.text(path).select(*_line_columns(checked)))
     return reduce(DataFrame.unionByName, scans)
