@@ -133,3 +133,16 @@ def test_result_does_not_depend_on_partition_count(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     base = [tuple(r) for r in jobs.sorted_report(spark, folder).collect()]
     assert_same_rows(got, base, f"{partitions} partitions")
+
+
+@pytest.mark.parametrize("name", ["avg_temp_state_month", "avg_temp_state_month_all", "cast_measures", "avg_temp_state_month_files"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    folder = table_folder("odd")
+    base = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false" if old == "true" else "true")
+    try:
+        other = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert_same_rows(other, base, f"{name} with ANSI mode switched")
