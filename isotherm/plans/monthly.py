@@ -211,6 +211,7 @@ def rejected_rows(stations: DataFrame, readings: DataFrame, country: str = DEFAU
 
 __all__ = [
     "KEEP_MODES",
+    "LAST_COLUMNS",
     "SUM_COLUMNS",
     "joined_last_readings",
     "last_vs_all_gap",
@@ -221,4 +222,5 @@ __all__ = [
     "state_sums",
     "station_report",
     "station_sums",
+    "sums_with_last",
 ]
