@@ -182,7 +182,7 @@ def last_vs_all_gap(stations: DataFrame, readings: DataFrame, country: str = DEF
     joined = join_readings(filter_stations(stations, country), per_group)
     sums = counted_groups(
         joined.groupBy("state", "month").agg(
-            *[F.sum(c).alias(c) for c in (*SUM_COLUMNS, "n_last", "weight_last", "total_last")]
+            *[F.sum(c).alias(c) for c in (*SUM_COLUMNS, *LAST_COLUMNS)]
         )
     )
     avg_last = F.when(F.col("n_last") > 0, weighted_mean("total_last", "weight_last"))
