@@ -170,3 +170,30 @@ def test_tokenising_follows_java_split(spark, lines):
         assert row.c == (want_c or [""]), repr(text)
         want_e = "short" if len(want_w) < 5 else ("short_date" if len(want_w[2]) < 6 else None)
         assert row.e == want_e, repr(text)
+
+
+catalog_line = st.lists(
+    st.sampled_from(['"1"', "2", '"US"', "US", '""', "", "USAF", '"A, B"', "x\ty", '"TX"', "us"]), max_size=7
+).map(",".join)
+
+
+def model_catalog_row(line):
+    """Plain-Python catalog rule: None when the line is skipped, else (id, wban, country, state)."""
+    key = line.split("\t", 1)[0]
+    if "USAF" in key:
+        return None
+    fields = java_split(key, ",")
+    if len(fields) < 5:
+        return None
+    return tuple(fields[i].replace('"', "") for i in (0, 1, 3, 4))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(catalog_line, min_size=20, max_size=80))
+def test_catalog_ingestion_follows_the_rule(spark, lines):
+    from isotherm.sources import scan_stations
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
+    got = {r.line_no: (r.station_id, r.wban, r.country, r.state) for r in scan_stations(df).collect()}
+    want = {i: row for i, line in enumerate(lines) if (row := model_catalog_row(line)) is not None}
+    assert got == want
