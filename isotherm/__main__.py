@@ -38,6 +38,8 @@ AUDIT_CHECKS = {
     "stations_without_readings": jobs.stations_without_readings,
     "duplicate_catalog_stations": jobs.duplicate_catalog_stations,
     "last_line_not_latest": jobs.last_line_not_latest,
+    "delivery_completeness": jobs.delivery_completeness,
+    "delivery_preflight": jobs.delivery_preflight,
 }
 
 

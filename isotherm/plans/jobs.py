@@ -3,7 +3,9 @@
 Each function takes a session and the folder holding the tables
 (``stations``, ``readings``, ``station_lines``, ``reading_lines``,
 ``reading_files``) and returns a lazy DataFrame with the result's columns.
-Nothing runs until the caller acts on it.
+Nothing runs until the caller acts on it, except in the jobs that keep
+tables of their own: ``last_reading_upsert``, ``monthly_report_from_sums`` and
+``load_readings`` write them under a new folder of the shared one first.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.operators import catalog, dedup, measures
 from isotherm.operators.aggregate import counted_groups
 from isotherm.operators.report import report_lines, sort_report
-from isotherm.plans import checks, monthly
+from isotherm.plans import checks, delivery, monthly, station_reports
+from isotherm.plans.stored_sums import StoredSums
 from isotherm.plans.yearly_job import report_from_lines
 from isotherm.session import shared_dir
 from isotherm.sources import catalog_lines, reading_lines
@@ -251,6 +254,46 @@ def last_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge_files_in_order(table, _readings(spark, folder)).select(*READING_COLUMNS)
 
 
+def monthly_report_from_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """The every-reading report from sums stored file by file."""
+    stored = StoredSums(spark, os.path.join(shared_dir(spark), f"sums-{uuid.uuid4().hex}"))
+    stored.add(_readings(spark, folder))
+    return stored.report(_stations(spark, folder))
+
+
+# Deliveries and station reports ------------------------------------------
+
+
+def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced against received lines and bytes per readings file."""
+    return delivery.delivery_completeness(*(read_table(spark, folder, t) for t in ("delivery_notes", "reading_lines", "reading_files")))
+
+
+def delivery_preflight(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the raw delivery that would stop a report or be thrown away."""
+    return delivery.delivery_preflight(read_table(spark, folder, "reading_lines"), scan_stations(spark, folder))
+
+
+def load_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw delivery as typed readings, one per station and date; bad lines are set aside."""
+    return delivery.load_readings(read_table(spark, folder, "reading_lines"), os.path.join(shared_dir(spark), f"readings-{uuid.uuid4().hex}"))
+
+
+def station_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates with a counted reading per station and month."""
+    return station_reports.station_month_coverage(_readings(spark, folder))
+
+
+def state_warmest_coldest_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's warmest and coldest month."""
+    return station_reports.state_warmest_coldest_month(_stations(spark, folder), _readings(spark, folder))
+
+
+def station_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's monthly mean with and without each station."""
+    return station_reports.station_influence(_stations(spark, folder), _readings(spark, folder))
+
+
 __all__ = sorted(
     name for name, value in dict(globals()).items()
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")

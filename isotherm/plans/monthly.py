@@ -78,8 +78,8 @@ def sums_with_last(readings: DataFrame, keys: Sequence[str] = ("month",)) -> Dat
             F.max_by("last_total", "file_rank").alias("total_temp"),
         ).alias("_last"),
     )
-    station_last = F.max("_last").over(Window.partitionBy("station_id"))
-    last_counted = (F.col("_last") == station_last) & F.col("_last.total_temp").isNotNull()
+    groups = groups.withColumn("_station_last", F.max("_last").over(Window.partitionBy("station_id")))
+    last_counted = (F.col("_last") == F.col("_station_last")) & F.col("_last.total_temp").isNotNull()
     return groups.select(
         "station_id",
         *keys,

@@ -22,6 +22,7 @@ HEADER_TOKEN = "STN"
 
 READING_FIELDS = ("station_id", "wban", "date_raw", "temp_raw", "count_raw")
 
+
 def drop_header_lines(lines: DataFrame, token: str = HEADER_TOKEN, line_col: str = "line") -> DataFrame:
     """Drop every line containing ``token`` anywhere, repeated headers included."""
     return lines.filter(~contains_token(line_col, token))
@@ -31,6 +32,9 @@ def drop_header_lines(lines: DataFrame, token: str = HEADER_TOKEN, line_col: str
 # holds the rest of the line.
 _SPLIT_LIMIT = len(READING_FIELDS) + 1
 
+# Five tokens or more, the third with six characters or more; equal to no error from reading_line_error.
+WELL_FORMED = r"^\S*+\s++\S++\s++\S{6,}+\s++\S++\s++\S"
+
 
 def reading_line_error(line: Column | str = "line") -> Column:
     """Why a non-header line breaks the layout: 'short', 'short_date', or null when fine."""
@@ -87,24 +91,18 @@ def scan_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
     give no row; a malformed data line fails the query.  ``file_rank`` and
     ``line_no`` are kept so the input order survives.
 
-    The layout check travels inside the fields: they are read from a
-    checked token array that exists only for a well-formed line of a
-    registered file and raises for a malformed one.  Because that array
-    also references the manifest column, no later filter on a field (a
-    number test, a join key) can be moved below the manifest join or ahead
-    of the check, so a malformed line fails the query however the plan is
-    rearranged, and lines of files that are not read are never checked.
+    The layout check is a filter on every line of a registered file, so it
+    runs whatever columns are read afterwards.  It names the manifest
+    column, which keeps it behind the join: lines of files that are not
+    read are never checked.  The fields cannot be null, so no later test
+    for null repeats the split.
     """
-    registered = files.filter(F.col("registered")).select(
-        "file_rank", F.col("registered").alias("_registered")
-    )
+    registered = files.filter(F.col("registered")).select("file_rank", F.col("registered").alias("_registered"))
     joined = lines.filter(~contains_token("line", HEADER_TOKEN)).join(registered, "file_rank")
-    tokens = whitespace_tokens("line", _SPLIT_LIMIT)
-    error = reading_line_error("line")
     failure = F.raise_error(
         F.concat(
             F.lit("malformed readings line ("),
-            error,
+            reading_line_error("line"),
             F.lit(") in file rank "),
             F.col("file_rank").cast("string"),
             F.lit(" at line "),
@@ -113,10 +111,10 @@ def scan_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
             F.col("line"),
         )
     )
-    # One checked token array per line; the fields are read from it.
-    checked = F.when(error.isNull() & F.col("_registered"), tokens).when(F.col("_registered"), failure)
-    return joined.select(checked.alias("_tokens"), "file_rank", "line_no").select(
-        *[F.get("_tokens", i).alias(name) for i, name in enumerate(READING_FIELDS)],
+    whole = joined.filter(F.when(F.col("_registered") & F.col("line").rlike(WELL_FORMED), True).otherwise(failure))
+    tokens = F.when(F.col("_registered"), whitespace_tokens("line", _SPLIT_LIMIT)).alias("_tokens")
+    return whole.select(tokens, "file_rank", "line_no").select(
+        *[F.coalesce(F.get("_tokens", i), F.lit("")).alias(name) for i, name in enumerate(READING_FIELDS)],
         "file_rank",
         "line_no",
     )

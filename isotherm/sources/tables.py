@@ -21,6 +21,7 @@ SCHEMAS = {
     "station_lines": "line_no bigint, line string",
     "reading_lines": "file_rank int, file_name string, line_no bigint, line string",
     "reading_files": "file_rank int, file_name string, registered boolean",
+    "delivery_notes": "note_no bigint, file_rank int, n_lines bigint, n_bytes bigint",
 }
 
 

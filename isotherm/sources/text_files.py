@@ -14,105 +14,47 @@ identically when a task is retried.
 from __future__ import annotations
 
 import os
-import posixpath
-import re
 from collections.abc import Sequence
-from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# File names that appear unchanged in the scan's file metadata.
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
-# ASCII characters a URI path keeps as they are; the scan reports other
-# ASCII characters, and Unicode spaces and controls, percent-encoded.
-_URI_PATH_SAFE = "!$&'()*+,;=:@~-._"
+def _one_slash(uri: Column) -> Column:
+    """Spark reports local files as ``file:///`` in one place and ``file:/`` in another."""
+    return F.regexp_replace(uri, "^file:/+", "file:/")
 
 
-def _reported_name(name: str) -> str:
-    """A file name as the scan's ``_metadata.file_name`` reports it."""
+def _reported_path(spark: SparkSession, path: str) -> str:
+    """The one file that ``path`` names, as Spark reports it."""
+    files = spark.read.text(path).inputFiles()
+    if len(files) != 1 or os.path.basename(unquote(files[0])) != os.path.basename(path.rstrip("/")):
+        raise ValueError(f"{path} is not a single file; the files it stands for are not in the list")
+    return files[0]
 
-    def keep(c: str) -> bool:
-        if c.isascii():
-            return c.isalnum() or c in _URI_PATH_SAFE
-        return c.isprintable() and not c.isspace()
 
-    return "".join(c if keep(c) else "".join(f"%{b:02X}" for b in c.encode()) for c in name)
-
-
-# "scheme:" or "scheme://authority" before the absolute path of a qualified path.
-_SCHEME_AUTHORITY = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?(?=/)")
-
-
-def _reported_path_suffix(path: str, local_default: bool = True) -> str:
-    """The end of ``_metadata.file_path`` that a scan of exactly ``path`` reports.
+def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read ``paths`` in the given order; a file's rank is its 1-based position.
 
-    The path is normalised as the file system client does (repeated and
-    trailing slashes, ``.`` and ``..``).  Relative paths are made absolute
-    when the default file system is local, so the whole path must match;
-    otherwise they are matched by their relative part.
+    Each path must name one file (expand folders to a sorted list first); a
+    folder or pattern is refused.  All files are read by one scan, which is
+    joined to the list of reported paths and ranks.
     """
-    qualified = _SCHEME_AUTHORITY.match(path)
-    if qualified:
-        plain = posixpath.normpath(path[qualified.end():] or "/")
-    elif path.startswith("/") or local_default:
-        plain = os.path.abspath(path)
-    else:
-        plain = "/" + posixpath.normpath(path)
-    return "/".join(_reported_name(part) for part in plain.split("/"))
-
-
-def _checked_rank(rank: Column, expected_suffix: Column, what: str) -> Column:
-    """``rank`` when the scanned file is the listed one; otherwise the read fails."""
-    same_file = F.col("_metadata.file_path").endswith(expected_suffix)
-    return F.when(same_file, rank).otherwise(
-        F.raise_error(F.concat(F.lit(what), F.col("_metadata.file_path")))
-    )
-
-
-def _line_columns(rank: Column) -> list[Column]:
-    return [
-        rank.cast("int").alias("file_rank"),
+    if not paths:
+        raise ValueError("no text files given")
+    listed = [(_reported_path(spark, path), rank) for rank, path in enumerate(paths, start=1)]
+    ranks = spark.createDataFrame(listed, "path string, file_rank int").select(_one_slash(F.col("path")).alias("_path"), "file_rank")
+    # The line key is taken on the scan, before the join can move rows.
+    distinct = {reported: path for (reported, _), path in zip(listed, paths, strict=True)}
+    lines = spark.read.text(list(distinct.values())).select(
+        _one_slash(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.struct(
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
         ).alias("line_no"),
         F.col("value").alias("line"),
-    ]
-
-
-def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read ``paths`` in the given order; a file's rank is its 1-based position.
-
-    Each path must name one file (expand folders to a sorted list first);
-    a folder or pattern fails the read.  When the file names are distinct
-    and plain, all files are read by one scan and each line's rank is
-    looked up by its file name in a literal map as long as the path list
-    itself; otherwise each file is read by its own scan tagged with its
-    rank, which suits lists of up to a few hundred files.
-    """
-    if not paths:
-        raise ValueError("no text files given")
-    names = [os.path.basename(p.rstrip("/")) for p in paths]
-    local_default = spark.conf.get("spark.hadoop.fs.defaultFS", "file:///").startswith("file:")
-    if len(set(names)) == len(names) and all(_PLAIN_NAME.fullmatch(n) for n in names):
-        rank_of = F.create_map(*[x for rank, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(rank))])
-        path_of = F.create_map(
-            *[x for p, n in zip(paths, names) for x in (F.lit(n), F.lit(_reported_path_suffix(p, local_default)))]
-        )
-        name = F.col("_metadata.file_name")
-        # A folder or pattern in the list yields files that are not listed.
-        rank = _checked_rank(
-            rank_of[name], F.coalesce(path_of[name], F.lit("\n")), "read a file that is not in the list: "
-        )
-        return spark.read.text(list(paths)).select(*_line_columns(rank))
-    scans = []
-    for rank, path in enumerate(paths, start=1):
-        # Each scan must read exactly the listed file, not a folder or pattern.
-        checked = _checked_rank(
-            F.lit(rank), F.lit(_reported_path_suffix(path, local_default)), f"{path} is not a single file; it holds "
-        )
-        scans.append(spark.read.text(path).select(*_line_columns(checked)))
-    return reduce(DataFrame.unionByName, scans)
+    )
+    # One short row per listed file: as small as the list the caller passed in.
+    return lines.join(F.broadcast(ranks), "_path").select("file_rank", "file_name", "line_no", "line")

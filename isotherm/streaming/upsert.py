@@ -67,7 +67,7 @@ class LastReadingTable:
         return sorted((r.version, r.batch_id, r.folder) for r in rows)
 
     def merged_batches(self) -> set[str]:
-        """Ids of the batches already merged."""
+        """Ids of the batches merged so far."""
         return {batch_id for _, batch_id, _ in self._log()}
 
     def current(self) -> DataFrame | None:
@@ -77,15 +77,13 @@ class LastReadingTable:
             return None
         return self.spark.read.parquet(log[-1][2])
 
-    def merge(self, batch: DataFrame, batch_id: str, skip_if_merged: bool = True) -> bool:
-        """Merge ``batch`` into the table.
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Merge ``batch`` into the table; ``batch_id`` is only recorded.
 
-        Returns False, changing nothing, when ``skip_if_merged`` is set and
-        ``batch_id`` is already in the log.
+        A batch that comes again is merged again, so lines added to a file
+        since its last delivery are never missed.
         """
         log = self._log()
-        if skip_if_merged and batch_id in {b for _, b, _ in log}:
-            return False
         version = (log[-1][0] + 1) if log else 1
         incoming = batch
         if log:
@@ -102,7 +100,6 @@ class LastReadingTable:
         )
         entry.write.mode("append").parquet(self._log_path)
         self._log_rows = [*log, (version, batch_id, folder)]
-        return True
 
 
 def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFrame:
@@ -114,18 +111,16 @@ def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFr
     merge then reads only its file's staged partition, and the readings
     are scanned once however many files there are.  The rank list is one
     value per file, small enough to order the batches on the driver.
-    Ranks already merged are skipped.  Returns the final table.
+    Every file passed in is merged; pass only the new or changed ones to
+    update an existing table.  Returns the final table.
     """
     staged_path = os.path.join(table.root, "staged", uuid.uuid4().hex)
     per_file = last_per_station(readings, partition_by=("station_id", "file_rank"))
-    per_file.write.partitionBy("file_rank").parquet(staged_path)
+    per_file.hint("rebalance", "file_rank").write.partitionBy("file_rank").parquet(staged_path)
     staged = table.spark.read.schema(per_file.schema).parquet(staged_path).select(*readings.columns)
     ranks = sorted(r.file_rank for r in staged.select("file_rank").distinct().collect())
-    done = table.merged_batches()
     for rank in ranks:
-        batch_id = f"file_rank={rank}"
-        if batch_id not in done:
-            table.merge(staged.filter(F.col("file_rank") == rank), batch_id)
+        table.merge(staged.filter(F.col("file_rank") == rank), f"file_rank={rank}")
     final = table.current()
     if final is None:
         return staged.limit(0)
@@ -143,7 +138,7 @@ def merge_stream(
     again, which the maximum rule leaves without effect on the content.
     """
     handler: Callable[[DataFrame, int], None] = lambda df, epoch: (
-        table.merge(df, f"stream epoch={epoch}", skip_if_merged=False) if not df.isEmpty() else None
+        table.merge(df, f"stream epoch={epoch}") if not df.isEmpty() else None
     )
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger_once:

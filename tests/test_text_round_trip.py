@@ -153,16 +153,3 @@ def test_a_pattern_in_a_folder_part_fails(spark, scratch):
             f.write("z 1\n")
     with pytest.raises(Exception, match="not in the list|not a single file"):
         read_text_lines(spark, [os.path.join(scratch, "d*", "x.txt")]).collect()
-
-
-def test_listed_paths_are_matched_as_the_scan_reports_them():
-    from isotherm.sources.text_files import _reported_path_suffix
-
-    assert _reported_path_suffix("/data/my dir/20 06%.txt") == "/data/my%20dir/20%2006%25.txt"
-    assert _reported_path_suffix("hdfs://nn:8020/in/2006.txt") == "/in/2006.txt"
-    assert _reported_path_suffix("hdfs://nn/in//a#1.txt") == "/in/a%231.txt"
-    assert _reported_path_suffix("hdfs://nn/a/../x.txt") == "/x.txt"
-    assert _reported_path_suffix("file:/tmp/x.txt") == "/tmp/x.txt"
-    assert _reported_path_suffix("file:///tmp/x.txt") == "/tmp/x.txt"
-    assert _reported_path_suffix("in/2006.txt", local_default=False) == "/in/2006.txt"
-    assert _reported_path_suffix("in/2006.txt", local_default=True) == os.path.abspath("in/2006.txt")

@@ -31,10 +31,8 @@ def test_remerging_a_batch_leaves_table_unchanged(spark, scratch):
     table = LastReadingTable(spark, os.path.join(scratch, "table"))
     merge_files_in_order(table, readings)
     before = _rows(table.current())
-    # Same id: recognised and skipped.
-    assert not table.merge(readings.filter(F.col("file_rank") == 2), "file_rank=2")
-    # Same rows under a new id, as after a lost log entry: content still unchanged.
-    assert table.merge(readings.filter(F.col("file_rank") == 2), "file_rank=2 again")
+    table.merge(readings.filter(F.col("file_rank") == 2), "file_rank=2")
+    merge_files_in_order(table, readings.filter(F.col("file_rank") == 1))
     assert_same_rows(_rows(table.current()), before, "re-merge")
 
 
@@ -97,3 +95,15 @@ def test_second_stream_with_new_checkpoint_is_not_skipped(spark, scratch):
         stream = spark.readStream.schema(schema).parquet(landing)
         merge_stream(table, stream, os.path.join(scratch, f"checkpoint{i}")).awaitTermination(300)
     assert [r.temp_raw for r in table.current().collect()] == ["2.0"]
+
+
+def test_a_file_delivered_again_with_more_lines_is_merged_whole(spark, scratch):
+    schema = "station_id string, wban string, date_raw string, temp_raw string, count_raw string, rest_raw string, file_rank int, line_pos bigint"
+    row = lambda station, rank, pos: (station, "9", "20060105", str(pos), "2", None, rank, pos)
+    table = LastReadingTable(spark, os.path.join(scratch, "table"))
+    merge_files_in_order(table, spark.createDataFrame([row("1", 1, 0)], schema))
+    longer = [row("1", 1, 0), row("1", 1, 1), row("2", 1, 2)]
+    merge_files_in_order(table, spark.createDataFrame(longer, schema))
+    assert sorted(_rows(table.current())) == [row("1", 1, 1), row("2", 1, 2)]
+    merge_files_in_order(table, spark.createDataFrame([row("2", 2, 0)], schema))
+    assert sorted(_rows(table.current())) == [row("1", 1, 1), row("2", 2, 0)]
