@@ -164,7 +164,7 @@ class RuleScanner:
         predecessor did not end in the start state is scanned again from the
         right state, until all pieces fit together.
         """
-        rows, owner = scan_rows(texts, self.classes, 0)
+        rows, owner = scan_rows(texts, self.classes)
         begin = np.zeros(len(owner), np.int32)
         end, hits = self._run(rows, begin)
         follows = np.flatnonzero(owner[1:] == owner[:-1]) + 1

@@ -70,6 +70,7 @@ class CrossParser:
         self.classes = np.full(256, sign, np.uint8)
         self.classes[[9, 10, 11, 12, 13, 32]] = space
         self.classes[48:58] = digit
+        self.classes[255] = self.end
         self.classes[seen] = np.arange(4, 4 + len(seen))
         self.width = 4 + len(seen)
         self.tables = [self._table(self.classes[np.frombuffer(text, np.uint8)].tolist()) for text in data.values()]
@@ -89,7 +90,7 @@ class CrossParser:
 
     def costs(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text (row) costs in each language (column)."""
-        rows, owner = scan_rows(texts, self.classes, self.end)
+        rows, owner = scan_rows(texts, self.classes)
         out = np.empty((len(texts), len(self.tables)))
         for i, table in enumerate(self.tables):
             state, phrases = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)

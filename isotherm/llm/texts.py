@@ -41,22 +41,18 @@ def text_groups(texts: pd.Series, limit: int = SCAN_BYTES) -> Iterator[tuple[lis
         yield at, group
 
 
-def scan_rows(texts: list[bytes], classes: np.ndarray, end_class: int) -> tuple[np.ndarray, np.ndarray]:
+def scan_rows(texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lay texts out for a lockstep scan.
 
     Returns a matrix of byte classes with one column per piece of
-    ``SCAN_WIDTH`` bytes, padded with ``end_class``, and the text that each
-    column belongs to.  A text's pieces are neighbouring columns; every text
-    has at least one.
+    ``SCAN_WIDTH`` bytes, and the text that each column belongs to.  A text's
+    pieces are neighbouring columns; every text has at least one.  Short
+    pieces are filled up with byte 255, which UTF-8 never uses.
     """
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    pieces = np.maximum(1, -(-sizes // SCAN_WIDTH))
-    owner = np.repeat(np.arange(len(texts)), pieces)
-    flat = np.full(len(owner) * SCAN_WIDTH, end_class, np.uint8)
-    starts = np.concatenate(([0], np.cumsum(pieces)[:-1])) * SCAN_WIDTH
-    joined = classes[np.frombuffer(b"".join(texts), np.uint8)]
-    flat[np.arange(len(joined)) + np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes)] = joined
-    return np.ascontiguousarray(flat.reshape(-1, SCAN_WIDTH).T), owner
+    pieces = [max(1, -(-len(text) // SCAN_WIDTH)) for text in texts]
+    filled = b"".join(text.ljust(n * SCAN_WIDTH, b"\xff") for text, n in zip(texts, pieces, strict=True))
+    rows = classes[np.frombuffer(filled, np.uint8)].reshape(-1, SCAN_WIDTH)
+    return np.ascontiguousarray(rows.T), np.repeat(np.arange(len(texts)), pieces)
 
 
 def map_texts(docs: DataFrame, run, columns: str) -> DataFrame:
