@@ -8,6 +8,7 @@ place in the sample, so the cheapest language wins.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,32 +27,36 @@ SAMPLE_CHARACTERS = 500
 PREDICTED = "lang_pred string, score double"
 
 
-def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
-    """Transitions by state of the smallest automaton that accepts every substring of ``codes``."""
-    moves, link, length, last = [{}], [-1], [0], 0
+def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
+    """Next state by state and code of the smallest automaton that accepts every substring of ``codes``.
+
+    Codes are smaller than ``width``.  0 means no transition, since none leads back to the first state.
+    """
+    blank = array("i", bytes(4 * width))
+    moves, link, length, last = blank[:], [-1], [0], 0
     for code in codes:
-        new, at = len(moves), last
-        moves.append({})
+        new, at = len(link), last
+        moves.extend(blank)
         length.append(length[last] + 1)
         link.append(0)
-        while at >= 0 and code not in moves[at]:
-            moves[at][code] = new
+        while at >= 0 and not moves[at * width + code]:
+            moves[at * width + code] = new
             at = link[at]
         if at >= 0:
-            target = moves[at][code]
+            target = moves[at * width + code]
             if length[at] + 1 != length[target]:
-                copy = len(moves)
-                moves.append(dict(moves[target]))
+                copy = len(link)
+                moves.extend(moves[target * width : (target + 1) * width])
                 length.append(length[at] + 1)
                 link.append(link[target])
                 link[target] = copy
-                while at >= 0 and moves[at].get(code) == target:
-                    moves[at][code] = copy
+                while at >= 0 and moves[at * width + code] == target:
+                    moves[at * width + code] = copy
                     at = link[at]
                 target = copy
             link[new] = target
         last = new
-    return moves
+    return np.frombuffer(moves, np.int32).reshape(-1, width)
 
 
 class CrossParser:
@@ -78,15 +83,11 @@ class CrossParser:
 
     def _table(self, codes: list[int]) -> np.ndarray:
         """Next state (times the width) by state and class, doubled, plus 1 where a new phrase starts."""
-        moves = suffix_automaton(codes)
+        moves = suffix_automaton(codes, self.width) * np.int32(2 * self.width)
         # Where no phrase goes on, the next one starts at the root with the same byte.
-        restart = np.array([moves[0].get(c, 0) * self.width for c in range(self.width)], np.int32) * 2 + 1
+        restart = moves[0] + 1
         restart[self.end] = 0
-        table = np.tile(restart, (len(moves), 1))
-        for state, row in enumerate(moves):
-            if row:
-                table[state, list(row)] = np.fromiter(row.values(), np.int32, len(row)) * self.width * 2
-        return table.ravel()
+        return np.where(moves > 0, moves, restart).ravel()
 
     def costs(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text (row) costs in each language (column)."""
@@ -116,7 +117,7 @@ def _predict(samples: tuple[tuple[str, str], ...]):
             known = np.fromiter((any(map(str.isalpha, text)) for text in texts), bool, len(texts))
             if parser and known.any():
                 best, score = np.zeros(len(texts), int), np.zeros(len(texts))
-                for at, data in text_groups(texts.str.lower()):
+                for at, data in text_groups(map(str.lower, texts)):
                     costs = parser.costs(data)
                     ranked = np.sort(costs, axis=1)
                     best[at] = costs.argmin(axis=1)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def text_groups(texts: pd.Series, limit: int = SCAN_BYTES) -> Iterator[tuple[list[int], list[bytes]]]:
+def text_groups(texts: Iterable[str | None], limit: int = SCAN_BYTES) -> Iterator[tuple[list[int], list[bytes]]]:
     """Cut a column of texts into groups of about ``limit`` UTF-8 bytes: their positions and bytes."""
     at, group, size = [], [], 0
     for i, text in enumerate(texts):
@@ -55,6 +57,23 @@ def scan_rows(texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.n
     return np.ascontiguousarray(rows.T), np.repeat(np.arange(len(texts)), pieces)
 
 
+def tidy(run):
+    """``run``, a function for ``mapInPandas``, followed by handing free memory back to the system.
+
+    A Python worker outlives its task.  Without this it would hold on to the
+    task's peak while later stages need the executor's memory.
+    """
+
+    def tidied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library needs, and has, this call.
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return tidied
+
+
 def map_texts(docs: DataFrame, run, columns: str) -> DataFrame:
     """Apply ``run`` to batches of ``docs``, all columns of it; it returns doc_id and ``columns``.
 
@@ -62,4 +81,4 @@ def map_texts(docs: DataFrame, run, columns: str) -> DataFrame:
     a column that also holds nulls.
     """
     batches = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
-    return batches.mapInPandas(run, f"doc_id string, {columns}").withColumn("doc_id", F.col("doc_id").cast("long"))
+    return batches.mapInPandas(tidy(run), f"doc_id string, {columns}").withColumn("doc_id", F.col("doc_id").cast("long"))
