@@ -3,10 +3,10 @@
 Patterns find e-mail and IP addresses, card and phone numbers.  Hiding them
 is not always enough: a rare name beside a phone number identifies its
 owner as well as the number does.  So the corpus is searched for terms that
-stand near the same protected value again and again and hardly anywhere
-else.  A term whose documents point to one value with at least
-:data:`DISCLOSURE` probability is a finding of its own where it stands
-beside that value.
+share documents with the same protected value again and again and hardly
+stand in any others.  A term whose documents point to one value with at least
+:data:`DISCLOSURE` probability is a finding of its own wherever it stands,
+also in texts without that value.
 """
 
 from __future__ import annotations
@@ -22,17 +22,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.texts import map_texts
+from isotherm.llm.texts import map_texts, tidy
 from isotherm.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-# Words on either side of a protected value that count as near it.
+# Words on either side of a protected value or a term that are its surroundings.
 NEAR_WORDS = 6
 # A term reveals a value if a reader of the term would be right this often ...
 DISCLOSURE = 0.5
 # ... as seen in at least this many different surroundings, so that copies of one text prove nothing.
 SURROUNDINGS = 3
+# Hashes are looked up by their remainder; a shared one lets more through to the exact comparison, never less.
+SLOTS = 1 << 22
+# The most frequent terms, which are left out early for values too rare for them.
+COMMON_TERMS = 50_000
+# Rows that a task gathers before it hands them on.
+ROWS = 100_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -46,8 +52,10 @@ _MARKS = str.maketrans("", "", ".,;:!?()[]\"'")
 
 FOUND = (
     "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
-    "near array<struct<entity:long,term:long,surrounding:long,begin:int,end:int>>"
+    "entities array<long>, protected string"
 )
+TOGETHER = "doc_id long, entity long, term long, surrounding long"
+PLACES = "doc_id long, term long, begin int, end int"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,33 +92,102 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def _hash(value: str) -> int:
-    return xxhash.xxh3_64_intdigest(value.encode("utf-8", "surrogatepass")) - (1 << 63)
+def _hash(value: str | bytes) -> int:
+    data = value.encode("utf-8", "surrogatepass") if isinstance(value, str) else value
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
 def _term(word: str) -> str:
     return word.translate(_MARKS).lower()
 
 
-def _near(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Terms near each span: entity, term, surroundings, begin and end.  Words of protected values are no terms."""
-    if not spans:
-        return []
+def _terms(text: str) -> set[bytes]:
+    """Distinct terms of a text; bytes are cut at the same white space as words."""
+    return set(_term(text).encode("utf-8", "surrogatepass").split())
+
+
+def _entity(text: str, span: tuple[int, int, int]) -> int:
+    return _hash(text[span[1] : span[2]].lower())
+
+
+def _words(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], list[str], list[tuple[int, int]]]:
+    """Bounds and terms of the words, and each span's first word and the one after it.  Words of protected values are no terms."""
     words = [m.span() for m in _WORD.finditer(text)]
-    starts = np.array([w[0] for w in words])
-    inside = np.zeros(len(words), bool)
-    bounds = []
+    starts, terms, bounds = np.array([w[0] for w in words]), [_term(text[a:b]) for a, b in words], []
     for _, start, end in spans:
         first, last = int(np.searchsorted(starts, start, "right")) - 1, int(np.searchsorted(starts, end, "left"))
-        inside[first:last] = True
+        terms[first:last] = [""] * (last - first)
         bounds.append((first, last))
-    found = []
-    for (_, start, end), (first, last) in zip(spans, bounds, strict=True):
-        beside = [i for i in (*range(max(0, first - NEAR_WORDS), first), *range(last, min(len(words), last + NEAR_WORDS))) if not inside[i]]
-        terms = [_term(text[slice(*words[i])]) for i in beside]
-        entity, around = _hash(text[start:end].lower()), _hash(" ".join(terms))
-        found += [(entity, _hash(term), around, *words[i]) for i, term in zip(beside, terms, strict=True) if term]
-    return found
+    return words, terms, bounds
+
+
+def _together(text: str, seen: np.ndarray, common: dict[int, int]) -> Iterator[tuple[int, int, int]]:
+    """Entity, term and surroundings for the terms and protected values of one text.
+
+    The surroundings are the value's where the term is near it, and else the
+    term's own.  ``seen`` says how often a value occurs at most, ``common`` how
+    many documents hold a frequent term; pairs that can't reveal are left out.
+    """
+    spans = personal_spans(text)
+    if all(seen[_entity(text, span) % SLOTS] < SURROUNDINGS for span in spans):
+        return
+    _, terms, bounds = _words(text, spans)
+    places: dict[str, int] = {}
+    for i, term in enumerate(terms):
+        if term:
+            places.setdefault(term, i)
+    hashes = {term: _hash(term) for term in places}
+    around = lambda first, last: [x for x in (*terms[max(0, first - NEAR_WORDS) : first], *terms[last : last + NEAR_WORDS]) if x]
+    near: dict[int, set[tuple[str, int]]] = {}
+    for span, (first, last) in zip(spans, bounds, strict=True):
+        beside = around(first, last)
+        surrounding = _hash(" ".join(beside))
+        near.setdefault(_entity(text, span), set()).update((term, surrounding) for term in beside)
+    own: dict[str, int] = {}
+    for entity, pairs in near.items():
+        most = int(seen[entity % SLOTS])
+        if most < SURROUNDINGS:
+            continue
+        possible = {term for term, key in hashes.items() if most >= DISCLOSURE * common.get(key, 0)}
+        yield from ((entity, hashes[term], surrounding) for term, surrounding in pairs if term in possible)
+        for term in possible - {term for term, _ in pairs}:
+            if term not in own:
+                own[term] = _hash(" ".join(around(places[term], places[term] + 1)))
+            yield entity, hashes[term], own[term]
+
+
+def _places(text: str, revealing: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Term, begin and end of every word that may be a revealing term."""
+    maybe = {term.decode("utf-8", "surrogatepass"): key for term in _terms(text) if revealing[(key := _hash(term)) % SLOTS]}
+    if maybe:
+        words, terms, _ = _words(text, personal_spans(text))
+        yield from ((maybe[term], *word) for word, term in zip(words, terms, strict=True) if term in maybe)
+
+
+def _rows(texts: DataFrame, run, columns: str) -> DataFrame:
+    """What ``run`` yields for each text of ``texts(doc_id, text)``, after the doc_id."""
+    names = [x.split()[0] for x in columns.split(", ")]
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                for row in run(text):
+                    rows.append((doc_id, *row))
+                    if len(rows) >= ROWS:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+        yield pd.DataFrame(rows, columns=names)
+
+    return texts.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(tidy(each), columns)
+
+
+def _by_slot(counts: DataFrame) -> np.ndarray:
+    """The largest n per slot of ``counts(key, n)``."""
+    slots = counts.groupBy(F.pmod("key", F.lit(SLOTS)).cast("int").alias("slot")).agg(F.least(F.max("n"), F.lit(2**31 - 1)).cast("int").alias("n"))
+    table, largest = slots.toArrow(), np.zeros(SLOTS, np.int32)
+    largest[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return largest
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
@@ -124,16 +201,16 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text = text if isinstance(text, str) else ""
             spans = personal_spans(text)
             counts, base = Counter(kind for kind, _, _ in spans), _joined(spans)
-            near = [dict(zip(("entity", "term", "surrounding", "begin", "end"), x, strict=True)) for x in _near(text, spans)]
-            rows.append((*(counts[i] for i in range(4)), hashlib.sha256(base.encode()).hexdigest(), base, near))
-        out = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "near"])
+            entities = [_entity(text, span) for span in spans]
+            rows.append((*(counts[i] for i in range(4)), hashlib.sha256(base.encode()).hexdigest(), base, entities, text if spans else None))
+        out = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "entities", "protected"])
         out.insert(0, "doc_id", batch["doc_id"].array)
         yield out
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents per term, summed within the task as far as memory allows."""
-    counts: Counter[str] = Counter()
+    counts: Counter[bytes] = Counter()
 
     def summed() -> pd.DataFrame:
         return pd.DataFrame({"term": list(map(_hash, counts)), "n": list(counts.values())})
@@ -141,7 +218,7 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text in batch["text"]:
             if isinstance(text, str):
-                counts.update(set(_term(text).split()))
+                counts.update(_terms(text))
                 if len(counts) > 400_000:
                     yield summed()
                     counts.clear()
@@ -159,22 +236,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     found = stored(map_texts(docs, _find, FOUND))
-    near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-    together = near.groupBy("term", "entity").agg(
+    documents = stored(docs.select("text").mapInPandas(_count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")))
+    common = {row["term"]: row["n"] for row in documents.orderBy(F.desc("n"), "term").limit(COMMON_TERMS).collect()}
+    entities = found.select(F.explode("entities").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    seen = _by_slot(entities.where(F.col("n") >= SURROUNDINGS))
+    pairs = _rows(found.select("doc_id", F.col("protected").alias("text")), lambda text: _together(text, seen, common), TOGETHER)
+    together = pairs.groupBy("term", "entity").agg(
         F.countDistinct("surrounding").alias("surroundings"), F.countDistinct("doc_id").alias("together")
     )
-    documents = docs.select("text").mapInPandas(_count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    revealing = (
+    revealing = stored(
         together.where(F.col("surroundings") >= SURROUNDINGS)
         .join(documents, "term")
         .where(F.col("together") >= DISCLOSURE * F.col("n"))
-        .select("term", "entity")
+        .select("term")
+        .distinct()
     )
+    marked = _by_slot(revealing.select(F.col("term").alias("key"), F.lit(1).alias("n"))) > 0
+    places = _rows(docs, lambda text: _places(text, marked), PLACES)
     place = F.struct("begin", "end")
-    terms = near.join(revealing, ["term", "entity"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("terms"))
+    terms = places.join(revealing, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("terms"))
     texts = F.transform("terms", lambda x: F.concat_ws(":", F.lit(TERM), x["begin"], x["end"]))
     listed = F.array_join(F.filter(F.concat(F.array("base"), F.coalesce(texts, F.array())), lambda x: x != ""), ",")
-    return found.drop("near").join(terms, "doc_id", "left").withColumn("spans", listed).drop("terms")
+    return found.drop("entities", "protected").join(terms, "doc_id", "left").withColumn("spans", listed).drop("terms")
 
 
 def redact(text: str, spans: str) -> str:
