@@ -4,8 +4,9 @@ Vectors are dealt into blocks of bounded size.  In each block every tree
 gives a vector a long string of bits, the sides of random planes it lies on,
 and keeps the strings in a sorted array.  A query descends to its longest
 matching prefixes and then ascends in all trees at once, one bit at a time,
-until the stretches that share its prefix hold enough candidates.  These are
-compared exactly.
+until the stretches that share its prefix hold enough candidates, and at
+least as many different ones as neighbours are wanted.  These are compared
+exactly.
 """
 
 from __future__ import annotations
@@ -43,8 +44,12 @@ class PrefixForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return sides @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
-    def stretches(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Begin and end of each query's candidates in each tree."""
+    def stretches(self, queries: np.ndarray, wanted: int, different: int) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and end of each query's candidates in each tree.
+
+        They are ``wanted`` or more, counted in every tree, and ``different``
+        or more vectors, or all there are.
+        """
         hashes = self.hashes(queries)
         begin, end = np.zeros_like(hashes), np.zeros_like(hashes)
         open_ = np.arange(len(queries))
@@ -53,25 +58,37 @@ class PrefixForest:
             for tree in range(TREES):
                 begin[open_, tree] = np.searchsorted(self.sorted[:, tree], low[:, tree])
                 end[open_, tree] = np.searchsorted(self.sorted[:, tree], low[:, tree] + (1 << free))
-            open_ = open_[(end[open_] - begin[open_]).sum(axis=1) < wanted]
+            sizes = end[open_] - begin[open_]
+            enough = sizes.sum(axis=1) >= wanted
+            # One tree's stretch has no vector twice, so only queries with short stretches need a closer look.
+            for i in np.flatnonzero(enough & (sizes.max(axis=1) < min(different, len(self.order)))):
+                enough[i] = len(self.candidates(begin[open_[i]], end[open_[i]])) >= different
+            open_ = open_[~enough]
             if not len(open_):
                 break
         return begin, end
 
+    def candidates(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Places of the vectors in one query's stretches, in order."""
+        near = np.zeros(len(self.order), bool)
+        for tree in range(TREES):
+            near[self.order[begin[tree] : end[tree], tree]] = True
+        return np.flatnonzero(near)
+
 
 def _search(nearest: int):
     def run(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
+        block = block.drop_duplicates("vec_id")
         if len(block) and len(queries):
             ids, vectors, asked = block["vec_id"].to_numpy(), np.stack(block["embedding"]), np.stack(queries["embedding"])
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             forest = PrefixForest(units)
-            begin, end = forest.stretches(asked, math.ceil(CANDIDATES * len(block)))
+            # A query's own rows are no neighbours, and rows that repeat a vec_id are one.
+            begin, end = forest.stretches(asked, math.ceil(CANDIDATES * len(block)), nearest + 1)
             for i, (query, vector) in enumerate(zip(queries["vec_id"], asked, strict=True)):
-                near = np.zeros(len(ids), bool)
-                for tree in range(TREES):
-                    near[forest.order[begin[i, tree] : end[i, tree], tree]] = True
-                near = np.flatnonzero(near & (ids != query))
+                near = forest.candidates(begin[i], end[i])
+                near = near[ids[near] != query]
                 rough = units[near] @ (vector / np.linalg.norm(vector))
                 if len(near) > nearest:
                     # Keep every candidate that ties with the last place, and settle ties on equal sums.
