@@ -13,9 +13,8 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # A line is boilerplate of its host when more than this many different texts
-# hold it and they are more than this share of the host's texts.
+# hold it, however large the host is.
 LINE_TEXTS = 20
-LINE_SHARE = 0.2
 # A document is depleted when less than this share of its words is left without boilerplate.
 LEAST_LEFT_PERCENT = 50
 
@@ -87,11 +86,8 @@ def boilerplate_words(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", host, F.xxhash64("text").alias("copy"), F.transform(F.split("text", "\n"), piece).alias("lines"))
     lines = texts.select("doc_id", "host", "copy", F.posexplode("lines").alias("line_no", "piece"))
     lines = lines.select("doc_id", "host", "copy", "line_no", "piece.*").where(F.col("words") > 0)
-    sizes = docs.select(host, F.xxhash64("text").alias("copy")).groupBy("host").agg(F.count_distinct("copy").alias("texts"))
-    frequent = (
-        lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n")).where(F.col("n") > LINE_TEXTS)
-    )
-    boilerplate = frequent.join(sizes, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).select("host", "line")
+    texts_per_line = lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
+    boilerplate = texts_per_line.where(F.col("n") > LINE_TEXTS).select("host", "line")
     found = lines.join(boilerplate, ["host", "line"]).dropDuplicates(["doc_id", "copy", "line_no"])
     return found.groupBy("doc_id", "copy").agg(F.sum("words").alias("boilerplate_words"))
 
