@@ -73,7 +73,7 @@ def _draw(block: pd.DataFrame) -> pd.DataFrame:
         if size <= room:
             drawn[i] = size
             room -= size
-    return pd.DataFrame({"ticket": block["ticket"], "doc_id": block["doc_id"], "drawn": drawn})
+    return pd.DataFrame({"pattern": block["pattern"], "ticket": block["ticket"], "doc_id": block["doc_id"], "drawn": drawn})
 
 
 def mix_sources(sized: DataFrame, weight: dict | None = None, seed: int = 7, most: int = MOST_REPEATS) -> DataFrame:
@@ -112,34 +112,63 @@ def mix_sources(sized: DataFrame, weight: dict | None = None, seed: int = 7, mos
         take, words = flow[tuple(row["members"])], row["words"]
         whole, missing = divmod(take, words) if words else (0, 0)
         blocks = min(MOST_BLOCKS, math.ceil(row["documents"] / BLOCK_DOCUMENTS))
-        plan.append((row["pattern"], whole, missing, blocks, [sizes[s] for s in row["members"]], [targets[s] for s in row["members"]]))
-    schema = "pattern long, whole long, missing long, blocks long, sizes array<long>, targets array<double>"
+        # Of a share above half, the documents left out are drawn, so that a very long one does not keep it from being reached.
+        inverse = 2 * missing > words
+        plan.append((row["pattern"], whole, words - missing if inverse else missing, inverse, blocks, [sizes[s] for s in row["members"]], [targets[s] for s in row["members"]]))
+    schema = "pattern long, whole long, missing long, inverse boolean, blocks long, sizes array<long>, targets array<double>"
     spark = sized.sparkSession
     block = F.pmod(F.xxhash64("ticket"), F.col("blocks")).alias("block")
     dealt = sized.join(F.broadcast(spark.createDataFrame(plan, schema)), "pattern").select("*", block)
-    limits = _last_blocks(dealt)
-    dealt = dealt.join(limits, ["pattern", "block"], "left")
-    last = dealt.where("last").select("pattern", "block", "ticket", "doc_id", "size", F.col("room").alias("missing"))
-    drawn = last.groupBy("pattern", "block").applyInPandas(_draw, "ticket long, doc_id long, drawn long")
+    passes, drawn = _fill(dealt, {pattern: missing for pattern, _, missing, *_ in plan if missing})
     drawn = drawn.groupBy("ticket", "doc_id").agg(F.max("drawn").alias("drawn"))
-    rest = F.when(F.col("last"), F.coalesce("drawn", F.lit(0))).when(F.col("room") > 0, F.col("size")).otherwise(0)
-    return dealt.join(drawn, ["ticket", "doc_id"], "left").select(
+    rest = F.when(F.col("block") == F.col("last"), F.coalesce("drawn", F.lit(0))).when(F.col("size") <= F.col("room"), F.col("size")).otherwise(0)
+    rest = F.when(F.col("inverse"), F.col("size") - rest).otherwise(rest)
+    return _in_pass(dealt, passes, "left").join(drawn, ["ticket", "doc_id"], "left").select(
         "doc_id", "size", "members", "sizes", "targets", (F.col("whole") * F.col("size") + rest).alias("taken")
     )
 
 
-def _last_blocks(dealt: DataFrame) -> DataFrame:
-    """Per block the words still missing when its turn comes, and whether it is the last one needed.
+def _in_pass(dealt: DataFrame, passes: DataFrame, how: str) -> DataFrame:
+    """``dealt`` with the pass that its block belongs to."""
+    passes = passes.withColumnRenamed("pattern", "of")
+    return dealt.join(F.broadcast(passes), (F.col("pattern") == F.col("of")) & (F.col("block") > F.col("after")) & (F.col("block") <= F.col("last")), how)
+
+
+def _fill(dealt: DataFrame, rooms: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Fill the ``rooms``, words per pattern, from the blocks in order.
+
+    A pass takes the documents that fit into the room, block by block, up to
+    the block that would overfill it, and draws from that one singly.  What
+    a long document leaves open there is filled by further passes over the
+    later blocks, until nothing in them fits.  Returns the passes (pattern,
+    after, last, room), ``last`` being the block drawn from, and the drawn
+    documents.
 
     Blocks are summed before they are put in order, so no task sees more
     than the block sums of one pattern.
     """
-    sums = dealt.groupBy("pattern", "block").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    spark, schema = dealt.sparkSession, "pattern long, after long, last long, room long"
+    passes: list[tuple[int, int, int, int]] = []
+    drawn = spark.createDataFrame([], "ticket long, doc_id long, drawn long")
+    open_ = [(pattern, -1, MOST_BLOCKS, room) for pattern, room in rooms.items()]
     before = Window.partitionBy("pattern").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    room = F.col("missing") - F.coalesce(F.sum("words").over(before), F.lit(0))
-    return sums.select("pattern", "block", room.alias("room"), "words").select(
-        "pattern", "block", "room", ((F.col("room") > 0) & (F.col("room") < F.col("words"))).alias("last")
-    )
+    while open_:
+        fitting = _in_pass(dealt, spark.createDataFrame(open_, schema), "inner").where("size > 0 and size <= room")
+        sums = fitting.groupBy("pattern", "block").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+        left = sums.select("pattern", "block", "words", (F.col("room") - F.coalesce(F.sum("words").over(before), F.lit(0))).alias("missing"))
+        over = left.where("words > missing").groupBy("pattern").agg(F.min(F.struct("block", "missing")).alias("at"))
+        found = {row["pattern"]: row["at"] for row in over.collect()}
+        # Where no block overfills the room, all that fits is taken and the pattern is done.
+        passes += [(p, after, found[p]["block"] if p in found else MOST_BLOCKS, room) for p, after, _, room in open_]
+        if not found:
+            break
+        last = spark.createDataFrame([(p, at["block"], at["missing"]) for p, at in found.items()], "pattern long, block long, missing long")
+        single = fitting.select("pattern", "block", "ticket", "doc_id", "size").join(F.broadcast(last), ["pattern", "block"])
+        now = stored(single.groupBy("pattern", "block").applyInPandas(_draw, "pattern long, ticket long, doc_id long, drawn long"))
+        drawn = drawn.union(now.select("ticket", "doc_id", "drawn"))
+        used = {row["pattern"]: row["used"] for row in now.groupBy("pattern").agg(F.sum("drawn").alias("used")).collect()}
+        open_ = [(p, at["block"], MOST_BLOCKS, at["missing"] - used[p]) for p, at in found.items() if at["missing"] > used[p]]
+    return spark.createDataFrame(passes, schema), drawn
 
 
 def count_words(text: Column) -> Column:
