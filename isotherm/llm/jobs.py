@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import bpe, language, line_dedup, line_quality, lm_scoring, mixing, near_dedup, personal_data, secret_scan, vector_forest
+from isotherm.llm import bpe, filter_audit, importance, language, line_dedup, line_quality, lm_scoring, mixing, near_dedup, personal_data, secret_scan, vector_forest
 from isotherm.sources.tables import read_table
 
 
@@ -73,3 +73,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), percent=85)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that best resembles the benchmark's texts, drawn by chance and likeness."""
+    return importance.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
