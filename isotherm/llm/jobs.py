@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import bpe, filter_audit, importance, language, line_dedup, line_quality, lm_scoring, mixing, near_dedup, personal_data, secret_scan, vector_forest
+from isotherm.llm import bpe, filter_audit, importance, language, line_dedup, line_quality, lm_scoring, mixing, near_dedup, personal_data, secret_scan, similarity_join, vector_forest
 from isotherm.sources.tables import read_table
 
 
@@ -80,6 +80,11 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return importance.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 90% of their three-word shingles."""
+    return similarity_join.join_similar(read_table(spark, folder, "documents"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove per language, in every order."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -8,11 +8,11 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 
-from isotherm.llm import filter_audit, importance
+from isotherm.llm import filter_audit, importance, similarity_join
 
 
 def _runs(text):
@@ -20,6 +20,7 @@ def _runs(text):
     return len(words), [zlib.crc32(" ".join(words[i : i + n]).encode()) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
 
 
+# Made-up texts with missing words, signs and several scripts.
 ODD_TEXTS = [None, "", "...", "One", "two Words", "Äpfel, ÄPFEL\x00und 3.5 Birnen x", "x" * 70_000 + " y " + "z" * 300, "中文 字 符 _a_ b\tc\nd"]
 
 
@@ -109,3 +110,51 @@ def test_filter_audit_of_odd_and_empty_tables(spark, odd_documents):
     # A null text equals an empty one, and the repeated row is a copy.
     assert [(r["kept"], r["removed"], r["good_lost"]) for r in last] == [(6, 2, 1)]
     assert filter_audit.audit_filters(odd_documents.limit(0), labels).count() == 0
+
+
+def _brute_links(texts, percent):
+    sets, group = [], list(range(len(texts)))
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    for _ in range(12):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
+
+
+@pytest.mark.parametrize("percent, lot", [(90, 1024), (90, 8), (75, 64)])
+def test_similarity_join_equals_brute_force(documents, monkeypatch, percent, lot):
+    monkeypatch.setattr(similarity_join, "LOT", lot)
+    draw = random.Random(percent + lot)
+    word = lambda: "".join(draw.choices("abcdefgh", k=4))
+    texts = []
+    for size, copies in [(4, 3), (9, 4), (12, 30), (40, 40), (150, 90), (700, 12)]:
+        base = [word() for _ in range(size)]
+        texts.append(" ".join(base))
+        for _ in range(copies):
+            copy = list(base)
+            for place in draw.sample(range(size), draw.randint(0, max(1, size // 35))):
+                copy[place : place + 1] = [word() for _ in range(draw.randint(0, 2))]
+            texts.append(" ".join(copy).upper())
+    draw.shuffle(texts)
+    texts += [None, "", "one", "One", texts[0]]
+    found = similarity_join.join_similar(documents(*texts), percent)
+    assert sorted(tuple(r) for r in found.collect()) == _brute_links(texts, percent)
+
+
+def test_sets_within_the_bound_share_a_block():
+    for percent in (60, 80, 90, 95):
+        bands = similarity_join.Bands(percent)
+        for size in range(1, 3000, 7):
+            for other in range(size, size * 100 // percent + 1):
+                common = set(bands.of(size)) & set(bands.of(other))
+                differing = (size + other) * (100 - percent) // (100 + percent)
+                assert any(bands.blocks(band) > differing for band in common)
+
+
+def test_similarity_join_of_odd_and_empty_tables(odd_documents):
+    found = similarity_join.join_similar(odd_documents).collect()
+    assert len(found) == 7 and all(r["component_id"] == r["doc_id"] for r in found)
+    assert similarity_join.join_similar(odd_documents.limit(0)).count() == 0
