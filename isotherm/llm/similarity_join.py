@@ -33,6 +33,8 @@ LOT = 1024
 # Pairs that are confirmed before two groups count as joined.
 TRIES = 3
 LARGEST_SET = 1 << 40
+# Ids that every task can hold, at about 25 bytes each.
+MOST_BROADCAST = 2_000_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -174,10 +176,15 @@ def _confirm(percent: int):
     return run
 
 
-def confirm_links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of ``docs`` whose doc_id is in ``ids(doc_id)``; only these move while the ids fit every task."""
+    ids = stored(ids.distinct())
+    few = ids.count() <= MOST_BROADCAST
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def confirm_links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """``pairs(a, b)`` with ``linked``, decided on the full sets of both texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(tidy(_confirm(percent)), "a long, b long, linked boolean")
 
@@ -230,7 +237,9 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     # Every text of a block meets its first one; where there are only two, that is all.
     pairs = shared.where("texts = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
     pairs = pairs.union(members.where("id != first").select("first", "id")).distinct()
-    checked = stored(confirm_links(docs, pairs, percent))
+    # No other text can be in a pair, so the documents are read once for all that follows.
+    texts = stored(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id"))))
+    checked = stored(confirm_links(texts, pairs, percent))
     while True:
         groups = connected_components(checked.where("linked").select("a", "b")).select("node", "component")
         lots = _open_lots(members, groups)
@@ -240,6 +249,6 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
         found = stored(full.mapInPandas(tidy(_compare(percent)), "a long, b long").distinct())
         if found.isEmpty():
             break
-        checked = stored(checked.union(confirm_links(docs, found, percent)))
+        checked = stored(checked.union(confirm_links(texts, found, percent)))
     named = classes.join(groups, classes["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group"))
     return signed.join(named, "copy", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
