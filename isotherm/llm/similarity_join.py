@@ -33,7 +33,7 @@ LOT = 1024
 # Pairs that are confirmed before two groups count as joined.
 TRIES = 3
 LARGEST_SET = 1 << 40
-# Ids that every task can hold, at about 25 bytes each.
+# Short rows that every task can hold, at about 50 bytes each.
 MOST_BROADCAST = 2_000_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -100,6 +100,18 @@ def fold(bits: bytes) -> np.ndarray:
     return np.bitwise_xor.reduce(filled.reshape(-1, FOLDED_BLOCKS), axis=0)
 
 
+def _close(percent: int):
+    """Keep the pairs whose whole sketches differ in no more bits than linked sets of their sizes can differ in runs."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = [int(np.bitwise_count(fold(one) ^ fold(other)).sum()) for one, other in zip(batch["bits_a"], batch["bits_b"], strict=True)]
+            sizes = batch["n_shingles_a"] + batch["n_shingles_b"]
+            yield batch.loc[np.array(apart, np.int64) * (100 + percent) <= sizes * (100 - percent), ["a", "b"]]
+
+    return run
+
+
 def _root(parent: list[int], x: int) -> int:
     while parent[x] != x:
         parent[x] = x = parent[parent[x]]
@@ -176,11 +188,18 @@ def _confirm(percent: int):
     return run
 
 
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of ``docs`` whose doc_id is in ``ids(doc_id)``; only these move while the ids fit every task."""
-    ids = stored(ids.distinct())
-    few = ids.count() <= MOST_BROADCAST
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def _sized(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, and marked for sending to every task if they fit; larger ones are joined by a shuffle."""
+    rows = stored(rows)
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+
+
+def close_pairs(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(band, a, b)`` that may be linked, judged by their sketches."""
+    pairs = stored(pairs.distinct())
+    wanted = sketches.join(_sized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
+    side = lambda c: wanted.select("band", F.col("id").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("n_shingles", "bits")])
+    return pairs.join(side("a"), ["band", "a"]).join(side("b"), ["band", "b"]).mapInPandas(tidy(_close(percent)), "a long, b long").distinct()
 
 
 def confirm_links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -232,13 +251,15 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     block = F.explode(F.expr(f"sequence(0, octet_length(bits) div {step} - 1)")).alias("block")
     key = F.xxhash64("band", "block", F.expr(f"substring(bits, block * {step} + 1, {step})")).alias("key")
     keys = sketches.select("id", "band", "bits", block).select(key, "band", "id")
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("first"), F.max("id").alias("last")).where("texts > 1"))
-    members = stored(keys.join(shared.where("texts > 2").select("key", "first"), "key"))
+    ends = F.min("id").alias("first"), F.max("id").alias("last")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("band").alias("band"), *ends).where("texts > 1"))
+    members = stored(keys.join(_sized(shared.where("texts > 2").select("key", "first")), "key"))
     # Every text of a block meets its first one; where there are only two, that is all.
-    pairs = shared.where("texts = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
-    pairs = pairs.union(members.where("id != first").select("first", "id")).distinct()
+    pairs = shared.where("texts = 2").select("band", F.col("first").alias("a"), F.col("last").alias("b"))
+    pairs = stored(close_pairs(sketches, pairs.union(members.where("id != first").select("band", "first", "id")), percent))
     # No other text can be in a pair, so the documents are read once for all that follows.
-    texts = stored(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id"))))
+    wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")).distinct())
+    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     checked = stored(confirm_links(texts, pairs, percent))
     while True:
         groups = connected_components(checked.where("linked").select("a", "b")).select("node", "component")
