@@ -100,6 +100,11 @@ def fold(bits: bytes) -> np.ndarray:
     return np.bitwise_xor.reduce(filled.reshape(-1, FOLDED_BLOCKS), axis=0)
 
 
+def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(bits=[bits if len(bits) <= FOLDED_BLOCKS * 8 else fold(bits).tobytes() for bits in batch["bits"]])
+
+
 def _close(percent: int):
     """Keep the pairs whose whole sketches differ in no more bits than linked sets of their sizes can differ in runs."""
 
@@ -168,7 +173,7 @@ def _compare(percent: int):
             refused = {(min(a, b), max(a, b)) for a, others in zip(lot["id"], lot["refused"], strict=True) if others is not None for b in others}
             columns = (lot[c].to_numpy() for c in ("id", "component", "n_shingles"))
             if links := closest_links(*columns, sketches, refused, percent):
-                yield pd.DataFrame(links, columns=["a", "b"])
+                yield pd.DataFrame(links, columns=["a", "b"]).assign(key=lot["key"].iloc[0])
 
     return run
 
@@ -231,6 +236,12 @@ def _open_lots(members: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.select("key", "band", "id", "component", F.least("lot", "met").alias("one"), F.greatest("lot", "met").alias("two"))
 
 
+def _refused(checked: DataFrame) -> DataFrame:
+    """Per text the others that it was found not to be linked with."""
+    both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other"))))
+    return checked.where("not linked").select(both.alias("pair")).groupBy("pair.id").agg(F.collect_set("pair.other").alias("refused"))
+
+
 def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Group ``docs(doc_id, text)`` by similarity of their three-word shingles.
 
@@ -261,15 +272,20 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")).distinct())
     texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     checked = stored(confirm_links(texts, pairs, percent))
-    while True:
+    folded = sketches.join(_sized(members.select("id").distinct()), "id", "left_semi").select("id", "band", "n_shingles", "bits")
+    folded = stored(folded.mapInPandas(tidy(_fold), "id long, band int, n_shingles long, bits binary"))
+    while not members.isEmpty():
         groups = connected_components(checked.where("linked").select("a", "b")).select("node", "component")
         lots = _open_lots(members, groups)
-        refused = checked.where("not linked").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
-        refused = refused.groupBy("pair.a").agg(F.collect_set("pair.b").alias("refused")).withColumnRenamed("a", "id")
-        full = lots.join(sketches, ["id", "band"]).join(refused, "id", "left").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
-        found = stored(full.mapInPandas(tidy(_compare(percent)), "a long, b long").distinct())
+        full = lots.join(folded, ["id", "band"]).join(_refused(checked), "id", "left").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+        found = stored(full.mapInPandas(tidy(_compare(percent)), "a long, b long, key long"))
         if found.isEmpty():
             break
-        checked = stored(checked.union(confirm_links(texts, found, percent)))
+        confirmed = stored(confirm_links(texts, found.select("a", "b").distinct(), percent))
+        checked = stored(checked.union(confirmed))
+        # Where every pair was a link, the block's close texts are all joined now.
+        open_keys = found.join(confirmed.where("not linked"), ["a", "b"], "left_semi").select("key").distinct()
+        members = stored(members.join(_sized(open_keys), "key", "left_semi"))
+    groups = connected_components(checked.where("linked").select("a", "b"))
     named = classes.join(groups, classes["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group"))
     return signed.join(named, "copy", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
