@@ -1,11 +1,12 @@
 """Links between texts that share most of their word runs, found by parity sketches.
 
-A text's sketch is a row of bits; every word run flips one of them.  Two
-sketches differ in no more bits than the sets differ in runs.  For texts of
-about the same size the least similarity sets the most runs they may differ
-in, so a sketch cut into one block more than that has a block that both
-share.  Texts meet in the blocks they share, and what still looks close
-enough there is confirmed on the full sets.
+A text's sketch is made by parity alone.  Every word run flips one bit, so
+two sketches differ in no more bits than the sets differ in runs.  Every run
+is also XORed into one of several blocks.  For texts of about the same size
+the least similarity sets the most runs they may differ in; with one block
+more than that, linked texts have a block in common.  Texts meet in the
+blocks they share, their bits tell which of them are close enough, and these
+are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,13 +26,12 @@ from isotherm.llm.storage import stored
 from isotherm.llm.texts import map_texts, tidy, word_hashes
 
 SHINGLE_WORDS = 3
-BLOCK_BITS = 64
-# Sketches are folded to this many blocks at most where they are compared as a whole; folding only hides differences.
-FOLDED_BLOCKS = 32
+# Bits of the shortest sketch; it doubles until it has a bit for every run.
+LEAST_BITS = 2048
 # Texts compared with each other at once.
 LOT = 1024
 # Pairs that are confirmed before two groups count as joined.
-TRIES = 3
+TRIES = 32
 LARGEST_SET = 1 << 40
 # Short rows that every task can hold, at about 50 bytes each.
 MOST_BROADCAST = 2_000_000
@@ -69,10 +69,25 @@ class Bands:
         return [band] + [band + 1] * (100 * size >= self.percent * self.starts[band + 1])
 
 
-def sketch(found: np.ndarray, blocks: int) -> bytes:
-    """Parity of the runs that fall on each of ``blocks`` times :data:`BLOCK_BITS` bits."""
-    bits = np.bincount((found % np.uint64(blocks * BLOCK_BITS)).astype(np.int64), minlength=blocks * BLOCK_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+def parity_bits(found: np.ndarray) -> bytes:
+    """A bit for each place that an odd number of runs falls on."""
+    size = max(LEAST_BITS, 1 << (len(found) - 1).bit_length())
+    return np.packbits((np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)).tobytes()
+
+
+def fold(bits: bytes, size: int) -> np.ndarray:
+    """Parity bits as they would be on ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def block_keys(found: np.ndarray, band: int, blocks: int) -> np.ndarray:
+    """The XOR of the runs in each block, made different for every band and block."""
+    place = ((found >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    held, starts = np.unique(place[order], return_index=True)
+    keys = np.arange(blocks, dtype=np.uint64) * _FACTORS[0] + np.uint64(band) * _FACTORS[1]
+    keys[held] ^= np.bitwise_xor.reduceat(found[order], starts)
+    return keys.view(np.int64)
 
 
 def _sketch(percent: int):
@@ -83,26 +98,22 @@ def _sketch(percent: int):
             rows = []
             for text in batch["text"]:
                 found = shingles(text if isinstance(text, str) else None)
-                own = [(band, sketch(found, bands.blocks(band))) for band in (bands.of(len(found)) if len(found) else [])]
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None, [{"band": b, "bits": s} for b, s in own]))
-            out = pd.DataFrame(rows, columns=["n_shingles", "copy", "sketches"])
+                if len(found):
+                    keys = np.concatenate([block_keys(found, band, bands.blocks(band)) for band in bands.of(len(found))])
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), parity_bits(found), keys))
+                else:
+                    rows.append((0, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "copy", "bits", "keys"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
     return run
 
 
-def fold(bits: bytes) -> np.ndarray:
-    """A sketch as :data:`FOLDED_BLOCKS` numbers; longer ones are laid over each other by parity."""
-    words = np.frombuffer(bits, np.uint64)
-    filled = np.zeros(-(-len(words) // FOLDED_BLOCKS) * FOLDED_BLOCKS, np.uint64)
-    filled[: len(words)] = words
-    return np.bitwise_xor.reduce(filled.reshape(-1, FOLDED_BLOCKS), axis=0)
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.assign(bits=[bits if len(bits) <= FOLDED_BLOCKS * 8 else fold(bits).tobytes() for bits in batch["bits"]])
+def _rows(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of numbers, all folded to the shortest."""
+    size = min(map(len, sketches))
+    return np.stack([fold(bits, size) for bits in sketches])
 
 
 def _close(percent: int):
@@ -110,7 +121,7 @@ def _close(percent: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            apart = [int(np.bitwise_count(fold(one) ^ fold(other)).sum()) for one, other in zip(batch["bits_a"], batch["bits_b"], strict=True)]
+            apart = [int(np.bitwise_count(np.bitwise_xor(*_rows(pair))).sum()) for pair in zip(batch["bits_a"], batch["bits_b"], strict=True)]
             sizes = batch["n_shingles_a"] + batch["n_shingles_b"]
             yield batch.loc[np.array(apart, np.int64) * (100 + percent) <= sizes * (100 - percent), ["a", "b"]]
 
@@ -169,7 +180,7 @@ def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _compare(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lot in _lots(batches):
-            sketches = np.stack([fold(bits) for bits in lot["bits"]])
+            sketches = _rows(lot["bits"].tolist())
             refused = {(min(a, b), max(a, b)) for a, others in zip(lot["id"], lot["refused"], strict=True) if others is not None for b in others}
             columns = (lot[c].to_numpy() for c in ("id", "component", "n_shingles"))
             if links := closest_links(*columns, sketches, refused, percent):
@@ -200,11 +211,11 @@ def _sized(rows: DataFrame) -> DataFrame:
 
 
 def close_pairs(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(band, a, b)`` that may be linked, judged by their sketches."""
+    """Those of ``pairs(a, b)`` that may be linked, judged by their sketches."""
     pairs = stored(pairs.distinct())
     wanted = sketches.join(_sized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
-    side = lambda c: wanted.select("band", F.col("id").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("n_shingles", "bits")])
-    return pairs.join(side("a"), ["band", "a"]).join(side("b"), ["band", "b"]).mapInPandas(tidy(_close(percent)), "a long, b long").distinct()
+    side = lambda c: wanted.select(F.col("id").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("n_shingles", "bits")])
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(tidy(_close(percent)), "a long, b long")
 
 
 def confirm_links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -222,7 +233,7 @@ def _open_lots(members: DataFrame, groups: DataFrame) -> DataFrame:
     """
     component = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
     named = members.join(component("id"), "id", "left").join(component("first"), "first", "left")
-    named = named.select("key", "band", "id", F.coalesce("id_component", "id").alias("component"), (F.coalesce("id_component", "id") != F.coalesce("first_component", "first")).alias("other"))
+    named = named.select("key", "id", F.coalesce("id_component", "id").alias("component"), (F.coalesce("id_component", "id") != F.coalesce("first_component", "first")).alias("other"))
     named = stored(named)
     sums = named.groupBy("key").agg(F.count_if("other").alias("others"), F.count_if(~F.col("other")).alias("inner")).where("others > 0")
     lots = lambda c: F.ceil(F.col(c) / (LOT // 2)).cast("int")
@@ -232,8 +243,8 @@ def _open_lots(members: DataFrame, groups: DataFrame) -> DataFrame:
     place = F.when(F.col("other"), F.col("lot")).otherwise(F.col("others") + F.col("lot"))
     partners = F.when(F.col("other"), F.col("others") + F.col("inner")).otherwise(F.col("others"))
     met = F.explode(F.sequence(F.lit(0), partners - 1)).alias("met")
-    dealt = dealt.select("key", "band", "id", "component", place.alias("lot"), met)
-    return dealt.select("key", "band", "id", "component", F.least("lot", "met").alias("one"), F.greatest("lot", "met").alias("two"))
+    dealt = dealt.select("key", "id", "component", place.alias("lot"), met)
+    return dealt.select("key", "id", "component", F.least("lot", "met").alias("one"), F.greatest("lot", "met").alias("two"))
 
 
 def _refused(checked: DataFrame) -> DataFrame:
@@ -253,31 +264,25 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     Other columns are ignored.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    signed = stored(map_texts(docs, _sketch(percent), "n_shingles long, copy binary, sketches array<struct<band int, bits binary>>"))
+    signed = stored(map_texts(docs, _sketch(percent), "n_shingles long, copy binary, bits binary, keys array<long>"))
     # Texts with equal sets are one class; its smallest doc_id stands for it from here on.
-    classes = signed.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketches").alias("sketches"))
+    classes = signed.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "bits", "keys")])
     classes = stored(classes)
-    sketches = classes.select("id", "n_shingles", F.explode("sketches").alias("own")).select("id", "n_shingles", "own.*")
-    step = BLOCK_BITS // 8
-    block = F.explode(F.expr(f"sequence(0, octet_length(bits) div {step} - 1)")).alias("block")
-    key = F.xxhash64("band", "block", F.expr(f"substring(bits, block * {step} + 1, {step})")).alias("key")
-    keys = sketches.select("id", "band", "bits", block).select(key, "band", "id")
-    ends = F.min("id").alias("first"), F.max("id").alias("last")
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("band").alias("band"), *ends).where("texts > 1"))
+    sketches, keys = classes.select("id", "n_shingles", "bits"), classes.select("id", F.explode("keys").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("first"), F.max("id").alias("last")).where("texts > 1"))
     members = stored(keys.join(_sized(shared.where("texts > 2").select("key", "first")), "key"))
     # Every text of a block meets its first one; where there are only two, that is all.
-    pairs = shared.where("texts = 2").select("band", F.col("first").alias("a"), F.col("last").alias("b"))
-    pairs = stored(close_pairs(sketches, pairs.union(members.where("id != first").select("band", "first", "id")), percent))
+    pairs = shared.where("texts = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
+    pairs = stored(close_pairs(sketches, pairs.union(members.where("id != first").select("first", "id")), percent))
     # No other text can be in a pair, so the documents are read once for all that follows.
     wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")).distinct())
     texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     checked = stored(confirm_links(texts, pairs, percent))
-    folded = sketches.join(_sized(members.select("id").distinct()), "id", "left_semi").select("id", "band", "n_shingles", "bits")
-    folded = stored(folded.mapInPandas(tidy(_fold), "id long, band int, n_shingles long, bits binary"))
+    sketches = stored(sketches.join(_sized(members.select("id").distinct()), "id", "left_semi"))
     while not members.isEmpty():
         groups = connected_components(checked.where("linked").select("a", "b")).select("node", "component")
         lots = _open_lots(members, groups)
-        full = lots.join(folded, ["id", "band"]).join(_refused(checked), "id", "left").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+        full = lots.join(sketches, "id").join(_refused(checked), "id", "left").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
         found = stored(full.mapInPandas(tidy(_compare(percent)), "a long, b long, key long"))
         if found.isEmpty():
             break
