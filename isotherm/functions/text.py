@@ -31,6 +31,11 @@ def strip_trailing_whitespace(line: Column | str) -> Column:
     return F.rtrim(_col(line), F.lit(WHITESPACE_CHARS))
 
 
+def strip_leading_zeros(text: Column | str) -> Column:
+    """Remove zeros at the start; a text of zeros only becomes empty."""
+    return F.ltrim(_col(text), F.lit("0"))
+
+
 def whitespace_tokens(line: Column | str, limit: int = -1) -> Column:
     """Split on runs of white space the way Java's ``split("\\\\s+")`` does.
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from isotherm.functions.calendar import month_of, year_of
 from isotherm.functions.numbers import is_number, parse_double
 
+# The marker that stands for a missing temperature.
+MISSING_TEMP = 9999.9
+
 
 def with_month(readings: DataFrame, date_col: str = "date_raw") -> DataFrame:
     """Add ``month``, characters 5-6 of the date text, unchecked; years pool together."""
@@ -45,6 +48,12 @@ def cast_measures(readings: DataFrame) -> DataFrame:
     return with_measures(readings).filter(F.col("total_temp").isNotNull())
 
 
+def real_readings(readings: DataFrame) -> DataFrame:
+    """:func:`cast_measures` without missing-value markers, non-finite measures and counts of zero or less."""
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) != float("inf"))
+    return cast_measures(readings).where(finite("temp") & finite("obs_count") & (F.col("temp") != MISSING_TEMP) & (F.col("obs_count") > 0))
+
+
 def rejected_readings(readings: DataFrame) -> DataFrame:
     """Rows whose temperature or count is not a number, with ``reason``; the complement of cast_measures."""
     return readings.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.session import shared_dir
+from isotherm.session import kept
 
 # monotonically_increasing_id() holds the partition above these bits and the row's place in it below.
 _PLACE_BITS = 33
@@ -22,8 +22,7 @@ def number_rows(rows: DataFrame, *order: Column | str, name: str = "seq") -> Dat
     own.  Rows that ``order`` doesn't tell apart share a range and are
     numbered in any order, so it should leave no ties.
     """
-    shared_dir(rows.sparkSession)
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    ranged = kept(rows.repartitionByRange(*order).sortWithinPartitions(*order))
     part = F.spark_partition_id().alias("_part")
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1).alias("_place")
     placed = ranged.select("*", part, place)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import MONTH_TEXTS, month_of
@@ -10,6 +10,9 @@ from isotherm.functions.numbers import parse_double
 from isotherm.functions.text import whitespace_tokens
 from isotherm.operators.catalog import filter_stations
 from isotherm.operators.measures import rejection_reason
+from isotherm.operators.numbering import number_rows
+from isotherm.session import kept
+from isotherm.sources.parted_tables import PartedTables
 from isotherm.sources.reading_lines import READING_FIELDS, drop_header_lines, reading_line_error
 
 
@@ -65,23 +68,73 @@ def delivery_preflight(lines: DataFrame, stations: DataFrame, country: str = "US
     )
 
 
-def typed_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings of a delivery, one per station and date, and the lines that cannot be loaded with the reason.
+LOADED = "station_id string, date_raw string, wban string, temp double, obs_count double, file_rank int, line_no bigint"
+QUARANTINED = "file_rank int, line_no bigint, line string, reason string"
 
-    Of several good lines for a station and date the last one in input order counts.
+
+def _period() -> Column:
+    """The part of the readings table that a date belongs to."""
+    return F.when(F.col("date_raw").rlike("^[0-9]{6}"), F.substring("date_raw", 1, 6)).otherwise("other")
+
+
+def _last(rows: DataFrame, *keys: str) -> DataFrame:
+    """The last row in input order for each of ``keys``."""
+    order = Window.partitionBy(*keys).orderBy(F.desc("file_rank"), F.desc("line_no"))
+    return rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+
+def load_readings(lines: DataFrame, folder: str) -> DataFrame:
+    """Load the files in ``lines`` into the typed readings table under ``folder`` and return the whole table.
+
+    The table has one reading per station and date: of all good lines of all
+    files loaded so far, the last in input order.  Lines that can't be read
+    are set aside with the reason (:func:`quarantined_lines`).  A file that
+    comes again replaces what it gave before, so loading a delivery twice
+    changes nothing, and a corrected file leaves what one load of all present
+    lines would give.  Readings and quarantine change together or, after a
+    stop, not at all.
+
+    Each file's own last readings are kept beside the ones in use, since they
+    count again when another file takes its correction back.  Only months
+    that the delivery touches, before or now, are written anew.
     """
-    checked = _split_lines(lines).withColumn("reason", F.coalesce("layout", _bad_month(), rejection_reason()))
-    order = Window.partitionBy("station_id", "date_raw").orderBy(F.desc("file_rank"), F.desc("line_no"))
-    good = checked.where(F.col("reason").isNull()).withColumn("_place", F.row_number().over(order)).where("_place = 1")
-    readings = good.select(
-        "station_id", "date_raw", "wban", parse_double("temp_raw").alias("temp"), parse_double("count_raw").alias("obs_count"), "file_rank", "line_no"
+    tables = PartedTables(lines.sparkSession, folder)
+    reason = F.coalesce("layout", _bad_month(), rejection_reason()).alias("reason")
+    read = _split_lines(lines).select(
+        "station_id", "date_raw", "wban", parse_double("temp_raw").alias("temp"), parse_double("count_raw").alias("obs_count"), "file_rank", "line_no", "line", reason
     )
-    return readings, checked.where(F.col("reason").isNotNull()).select("file_rank", "line_no", "line", "reason")
+    read = kept(read.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    columns = [c.split()[0] for c in LOADED.split(", ")]
+    good = kept(_last(read.where("reason is null").select(*columns, _period().alias("part")), "station_id", "date_raw", "file_rank"))
+    # One short row per file and per month.
+    files = [r["file_rank"] for r in lines.select("file_rank").distinct().collect()]
+    earlier = tables.read("readings", LOADED + ", in_use boolean").withColumn("part", _period())
+    parts = good.select("part").union(earlier.where(F.col("file_rank").isin(files)).select("part")).distinct()
+    touched = [r["part"] for r in parts.collect()]
+    others = tables.read("readings", LOADED + ", in_use boolean", touched).where(~F.col("file_rank").isin(files))
+    order = Window.partitionBy("station_id", "date_raw").orderBy(F.desc("file_rank"))
+    merged = others.select(*columns, _period().alias("part")).unionByName(good).withColumn("in_use", F.row_number().over(order) == 1)
+    bad = read.where("reason is not null").select("file_rank", "line_no", "line", "reason", F.col("file_rank").cast("string").alias("part"))
+    tables.replace({"readings": (merged, touched), "quarantine": (bad, [str(f) for f in files])})
+    return loaded_readings(lines.sparkSession, folder)
 
 
-def load_readings(lines: DataFrame, folder: str) -> DataFrame:
-    """Write :func:`typed_readings` as ``readings`` and ``quarantine`` into ``folder``, which must be new, and return the readings."""
-    readings, quarantine = typed_readings(lines)
-    readings.write.mode("errorifexists").parquet(f"{folder}/readings")
-    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return readings.sparkSession.read.parquet(f"{folder}/readings")
+def loaded_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed readings table that :func:`load_readings` keeps under ``folder``."""
+    return PartedTables(spark, folder).read("readings", LOADED + ", in_use boolean").where("in_use").drop("in_use")
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that :func:`load_readings` could not read, each once, with the reason."""
+    return PartedTables(spark, folder).read("quarantine", QUARANTINED)
+
+
+def export_numbered(readings: DataFrame, folder: str) -> DataFrame:
+    """Write ``readings`` to ``folder`` as one series by station, date and input order, numbered from 1 in ``seq``.
+
+    Each file holds a range of ``seq``, in the order of the files' names.
+    Rows at the same place of the same file are copies; one of them stays.
+    """
+    series = number_rows(readings.dropDuplicates(["file_rank", "line_pos"]), "station_id", "date_raw", "file_rank", "line_pos")
+    series.write.mode("errorifexists").parquet(folder)
+    return readings.sparkSession.read.schema(series.schema).parquet(folder)

@@ -3,9 +3,9 @@
 Each function takes a session and the folder holding the tables
 (``stations``, ``readings``, ``station_lines``, ``reading_lines``,
 ``reading_files``) and returns a lazy DataFrame with the result's columns.
-Nothing runs until the caller acts on it, except in the jobs that keep
-tables of their own: ``last_reading_upsert``, ``monthly_report_from_sums`` and
-``load_readings`` write them under a new folder of the shared one first.
+Nothing runs until the caller acts on it, except in the jobs that write
+tables of their own, such as ``load_readings``: these go to a new folder of
+the shared one first.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import catalog, dedup, measures
+from isotherm.operators import catalog, dedup, id_match, measures
 from isotherm.operators.aggregate import counted_groups
 from isotherm.operators.report import report_lines, sort_report
-from isotherm.plans import checks, delivery, monthly, station_reports
+from isotherm.plans import checks, delivery, missing_months, monthly, rolling_report, station_reports, station_series
+from isotherm.plans.stored_quantiles import StoredQuantiles
 from isotherm.plans.stored_sums import StoredSums
 from isotherm.plans.yearly_job import report_from_lines
 from isotherm.session import shared_dir
-from isotherm.sources import catalog_lines, reading_lines
-from isotherm.sources.tables import read_table
+from isotherm.sources import catalog_lines, catalog_table, reading_lines
+from isotherm.sources.tables import read_stream, read_table
+from isotherm.streaming import station_status
 from isotherm.streaming.upsert import LastReadingTable, merge_files_in_order
 
 READING_COLUMNS = ("station_id", "wban", "date_raw", "temp_raw", "count_raw", "rest_raw", "file_rank", "line_pos")
@@ -38,6 +40,11 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
 
+def _own_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the session's shared one for the tables of a job."""
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 # Ingestion of raw text --------------------------------------------------
 
 
@@ -249,14 +256,13 @@ def last_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The table is written under a fresh folder in the session's shared
     folder and the final version is returned.
     """
-    root = os.path.join(shared_dir(spark), f"last-reading-{uuid.uuid4().hex}")
-    table = LastReadingTable(spark, root)
+    table = LastReadingTable(spark, _own_folder(spark, "last-reading"))
     return merge_files_in_order(table, _readings(spark, folder)).select(*READING_COLUMNS)
 
 
 def monthly_report_from_sums(spark: SparkSession, folder: str) -> DataFrame:
     """The every-reading report from sums stored file by file."""
-    stored = StoredSums(spark, os.path.join(shared_dir(spark), f"sums-{uuid.uuid4().hex}"))
+    stored = StoredSums(spark, _own_folder(spark, "sums"))
     stored.add(_readings(spark, folder))
     return stored.report(_stations(spark, folder))
 
@@ -276,7 +282,7 @@ def delivery_preflight(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw delivery as typed readings, one per station and date; bad lines are set aside."""
-    return delivery.load_readings(read_table(spark, folder, "reading_lines"), os.path.join(shared_dir(spark), f"readings-{uuid.uuid4().hex}"))
+    return delivery.load_readings(read_table(spark, folder, "reading_lines"), _own_folder(spark, "readings"))
 
 
 def station_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,6 +300,63 @@ def station_influence(spark: SparkSession, folder: str) -> DataFrame:
     return station_reports.station_influence(_stations(spark, folder), _readings(spark, folder))
 
 
+def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw catalog as typed stations, quoted commas read properly; broken lines are set aside."""
+    return catalog_table.load_catalog(read_table(spark, folder, "station_lines"), _own_folder(spark, "catalog"))
+
+
+def report_after_each_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The keep-last monthly report as it stood after each readings file."""
+    return rolling_report.report_after_each_file(_stations(spark, folder), _readings(spark, folder), _own_folder(spark, "reports"))
+
+
+def live_station_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's last reading and greatest date, from the readings as a stream."""
+    own = _own_folder(spark, "status")
+    station_status.follow_stations(read_stream(spark, folder, "readings"), own).awaitTermination()
+    return station_status.station_statuses(spark, own)
+
+
+def state_month_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and both ends of each state's monthly temperatures, from summaries stored per file."""
+    stored = StoredQuantiles(spark, _own_folder(spark, "quantiles"))
+    stored.add(_readings(spark, folder))
+    return stored.report(_stations(spark, folder))
+
+
+def export_numbered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings as files in order of station and date, numbered throughout."""
+    return delivery.export_numbered(_readings(spark, folder).select(*READING_COLUMNS), _own_folder(spark, "series"))
+
+
+# Station series -----------------------------------------------------------
+
+
+def fill_missing_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months without a reading, filled from the nearest station that has one."""
+    return missing_months.fill_missing_months(_stations(spark, folder), _readings(spark, folder))
+
+
+def suggest_station_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog ids that unknown station ids were probably meant to be."""
+    return id_match.suggest_station_ids(_stations(spark, folder), _readings(spark, folder))
+
+
+def station_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's most likely break in its temperature series."""
+    return station_series.station_breaks(_readings(spark, folder))
+
+
+def temperature_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far from what their station usually reports in that month."""
+    return station_series.temperature_outliers(_readings(spark, folder))
+
+
+def temperature_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer than usual the network was in each month."""
+    return station_series.temperature_index(_stations(spark, folder), _readings(spark, folder))
+
+
 __all__ = sorted(
     name for name, value in dict(globals()).items()
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")

@@ -9,11 +9,9 @@ from isotherm.functions.calendar import MONTH_TEXTS
 from isotherm.operators.aggregate import SUM_COLUMNS, counted_groups, measure_sums, rollup_sums, weighted_mean
 from isotherm.operators.catalog import DEFAULT_COUNTRY, filter_stations
 from isotherm.operators.join import join_readings
-from isotherm.operators.measures import cast_measures, with_month
+from isotherm.operators.measures import cast_measures, real_readings, with_month
 from isotherm.plans.monthly import station_sums
 
-# The marker that stands for a missing temperature.
-MISSING_TEMP = 9999.9
 # Means this close, relative to their size, count as equal.
 SAME_MEAN = 1e-9
 
@@ -32,9 +30,7 @@ def station_month_coverage(readings: DataFrame) -> DataFrame:
 
 def state_warmest_coldest_month(stations: DataFrame, readings: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Each state's warmest and coldest calendar month and the swing between them, from real temperatures only."""
-    finite = lambda c: ~F.isnan(c) & (F.abs(c) != float("inf"))
-    real = cast_measures(readings).where(finite("temp") & finite("obs_count") & (F.col("temp") != MISSING_TEMP) & (F.col("obs_count") > 0))
-    sums = measure_sums(with_month(real), ["station_id", "month"])
+    sums = measure_sums(with_month(real_readings(readings)), ["station_id", "month"])
     joined = join_readings(filter_stations(stations, country), sums).withColumn("month", checked_month())
     means = rollup_sums(joined, ["state", "month"]).select("state", "month", weighted_mean().alias("mean"))
     # A state has a handful of months, so they can travel as one array.

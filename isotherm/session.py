@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and switches a join
@@ -57,3 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
         _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="isotherm-checkpoints-")
         context.setCheckpointDir(_LOCAL_FALLBACK[app])
     return _LOCAL_FALLBACK[app]
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and held in the shared folder, partitions as they are; a lost executor changes nothing."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()

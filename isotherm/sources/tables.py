@@ -35,3 +35,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream; files that are added to it later come as further batches."""
+    # As a pattern, the path may be a single file as well as a folder.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}[.]parquet"))

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +102,8 @@ class LastReadingTable:
         self._log_rows = [*log, (version, batch_id, folder)]
 
 
-def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFrame:
-    """Merge the readings of each ``file_rank`` as one batch, in ascending rank.
+def merge_each_file(table: LastReadingTable, readings: DataFrame) -> Iterator[int]:
+    """Merge the readings of each ``file_rank`` as one batch, in ascending rank, and yield the rank after its merge.
 
     One pass first reduces every file to its own last row per station (a
     rank-1 window per station and file, limited on the map side) and
@@ -112,19 +112,23 @@ def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFr
     are scanned once however many files there are.  The rank list is one
     value per file, small enough to order the batches on the driver.
     Every file passed in is merged; pass only the new or changed ones to
-    update an existing table.  Returns the final table.
+    update an existing table.
     """
     staged_path = os.path.join(table.root, "staged", uuid.uuid4().hex)
     per_file = last_per_station(readings, partition_by=("station_id", "file_rank"))
     per_file.hint("rebalance", "file_rank").write.partitionBy("file_rank").parquet(staged_path)
     staged = table.spark.read.schema(per_file.schema).parquet(staged_path).select(*readings.columns)
-    ranks = sorted(r.file_rank for r in staged.select("file_rank").distinct().collect())
-    for rank in ranks:
+    for rank in sorted(r.file_rank for r in staged.select("file_rank").distinct().collect()):
         table.merge(staged.filter(F.col("file_rank") == rank), f"file_rank={rank}")
+        yield rank
+
+
+def merge_files_in_order(table: LastReadingTable, readings: DataFrame) -> DataFrame:
+    """:func:`merge_each_file` for all files at once; returns the final table."""
+    for _ in merge_each_file(table, readings):
+        pass
     final = table.current()
-    if final is None:
-        return staged.limit(0)
-    return final
+    return readings.limit(0) if final is None else final
 
 
 def merge_stream(

@@ -67,7 +67,7 @@ def test_preflight_and_load(spark, scratch):
         (2, "short", "fail", "fail"), (3, "short_date", "fail", "fail"), (4, "bad_month", "fail", "none"), (6, "bad_temp", "reject", "none"), (8, "bad_count", "reject", "reject")
     ]
     assert _rows(delivery.load_readings(lines, f"{scratch}/load")) == [("1", "20060101", "8", 7.0, 2.0, 1, 7)]
-    assert [(r["line_no"], r["reason"]) for r in spark.read.parquet(f"{scratch}/load/quarantine").orderBy("line_no").collect()] == [
+    assert [(r["line_no"], r["reason"]) for r in delivery.quarantined_lines(spark, f"{scratch}/load").orderBy("line_no").collect()] == [
         (2, "short"), (3, "short_date"), (4, "bad_month"), (5, "bad_month"), (6, "bad_temp"), (8, "bad_count")
     ]
 
