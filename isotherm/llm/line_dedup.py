@@ -107,7 +107,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed"))
 
 
-def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS, count: str = "removed_lines") -> DataFrame:
     """``docs`` with later copies of repeated line runs removed from ``text``.
 
     A run counts if it has ``least_words`` words or more; short repeated
@@ -124,5 +124,5 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     text = F.array_join(F.transform(left, lambda i: F.get("__lines", i)), "\n")
     return joined.select(
         *[F.when(F.size("__lines") > 0, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size("__removed"), F.lit(0)).alias("removed_lines"),
+        F.coalesce(F.size("__removed"), F.lit(0)).alias(count),
     )

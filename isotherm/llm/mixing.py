@@ -177,8 +177,12 @@ def count_words(text: Column) -> Column:
 
 
 def repeated_rows(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: once per repeat in ``taken(doc_id, size, taken)``."""
+    """The rows of ``docs`` as the mix takes them: once per repeat in ``taken(doc_id, size, taken)``.
+
+    Rows without a doc_id can't be told apart in the mix and stay once each.
+    """
     times = taken.where(F.col("taken") > 0).select(F.col("doc_id").alias("__mixed"), F.expr("sequence(1, taken div size)").alias("__times"))
     times = times.dropDuplicates(["__mixed"])
     joined = docs.join(times, docs["doc_id"] == times["__mixed"])
-    return joined.select(*[docs[c] for c in docs.columns], F.explode("__times").alias("__time")).drop("__time")
+    mixed = joined.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.explode(times["__times"])).select("row.*")
+    return mixed.union(docs.where(F.col("doc_id").isNull()))
