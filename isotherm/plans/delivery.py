@@ -11,6 +11,7 @@ from isotherm.functions.text import whitespace_tokens
 from isotherm.operators.catalog import filter_stations
 from isotherm.operators.measures import rejection_reason
 from isotherm.operators.numbering import number_rows
+from isotherm.plans.checks import SALTS
 from isotherm.session import kept
 from isotherm.sources.parted_tables import PartedTables
 from isotherm.sources.reading_lines import READING_FIELDS, drop_header_lines, reading_line_error
@@ -61,7 +62,10 @@ def delivery_preflight(lines: DataFrame, stations: DataFrame, country: str = "US
     per_file = whole.groupBy("station_id", "file_rank").agg(F.max("line_no").alias("line_no"))
     final = per_file.groupBy("station_id").agg(F.max("file_rank").alias("last_file"), F.max_by("line_no", "file_rank").alias("last_line"))
     is_last = (F.col("file_rank") == F.col("last_file")) & (F.col("line_no") == F.col("last_line"))
-    bad = suspects.join(final.join(usable, "station_id", "left_semi"), "station_id").select("file_rank", "line_no", "line", "reason", is_last.alias("last"))
+    # A station's last line is repeated, so that its suspects spread over as many tasks.
+    final = final.join(usable, "station_id", "left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = suspects.withColumn("_salt", F.pmod(F.hash("file_rank", "line_no"), F.lit(SALTS)))
+    bad = dealt.join(final, ["station_id", "_salt"]).select("file_rank", "line_no", "line", "reason", is_last.alias("last"))
     effect = F.when(F.col("reason").isin("bad_temp", "bad_count"), F.lit("reject")).otherwise(F.lit("fail"))
     return broken.unionByName(bad).select(
         "file_rank", "line_no", "line", "reason", effect.alias("effect_all"), F.when(F.col("last"), effect).otherwise(F.lit("none")).alias("effect_last")

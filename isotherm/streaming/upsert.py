@@ -16,8 +16,8 @@ cluster's shared folder:
 
 A version counts only once its log row is written, so a merge that dies
 part-way leaves an unreferenced folder and the previous version stays
-current.  One writer at a time is assumed; the log is read once and then
-kept up to date by the writer's own merges.  Each version is a complete table read from its own folder,
+current.  One writer at a time is assumed; the newest entry of the log is
+read once and then kept up to date by the writer's own merges.  Each version is a complete table read from its own folder,
 which also cuts the lineage of the merges before it.
 """
 
@@ -45,37 +45,42 @@ class LastReadingTable:
         self.root = root
         self._log_path = os.path.join(root, "log")
         self._versions_path = os.path.join(root, "versions")
-        self._log_rows: list[tuple[int, str, str]] | None = None
+        self._last: tuple[int, str] | None = None
 
     def refresh(self) -> None:
-        """Forget the cached log, e.g. after another writer merged into the table."""
-        self._log_rows = None
+        """Forget the version last seen, e.g. after another writer merged into the table."""
+        self._last = None
 
-    def _log(self) -> list[tuple[int, str, str]]:
-        """All committed merges; one small row per merged batch, cached after the first read."""
-        if self._log_rows is None:
-            self._log_rows = self._read_log()
-        return list(self._log_rows)
-
-    def _read_log(self) -> list[tuple[int, str, str]]:
+    def _log(self) -> DataFrame:
+        """All committed merges, one small row each."""
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
-        return sorted((r.version, r.batch_id, r.folder) for r in rows)
+
+    def _newest(self) -> tuple[int, str] | None:
+        """The last committed version and its folder; only this one row of the log is fetched, and only once."""
+        if self._last is None:
+            row = self._log().agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
+            self._last = tuple(row) if row else None
+        return self._last
 
     def merged_batches(self) -> set[str]:
         """Ids of the batches merged so far."""
-        return {batch_id for _, batch_id, _ in self._log()}
+        return {row["batch_id"] for row in self._log().select("batch_id").distinct().collect()}
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """Folders of all but the last ``keep`` versions, oldest first, for whoever removes old tables."""
+        last = self._newest()
+        old = self._log().where(F.col("version") <= last[0] - keep).select("version", "folder").collect() if last else []
+        return [folder for _, folder in sorted(old)]
 
     def current(self) -> DataFrame | None:
         """The table as of the last committed merge, or None before the first."""
-        log = self._log()
-        if not log:
-            return None
-        return self.spark.read.parquet(log[-1][2])
+        last = self._newest()
+        return self.spark.read.parquet(last[1]) if last else None
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge ``batch`` into the table; ``batch_id`` is only recorded.
@@ -83,11 +88,11 @@ class LastReadingTable:
         A batch that comes again is merged again, so lines added to a file
         since its last delivery are never missed.
         """
-        log = self._log()
-        version = (log[-1][0] + 1) if log else 1
+        last = self._newest()
+        version = last[0] + 1 if last else 1
         incoming = batch
-        if log:
-            held = self.spark.read.schema(batch.schema).parquet(log[-1][2])
+        if last:
+            held = self.spark.read.schema(batch.schema).parquet(last[1])
             incoming = held.unionByName(batch.select(*held.columns))
         folder = os.path.join(self._versions_path, f"{version:06d}-{uuid.uuid4().hex}")
         # One rank-1 window over held and incoming rows; it is limited on the
@@ -99,7 +104,7 @@ class LastReadingTable:
             F.lit(folder).alias("folder"),
         )
         entry.write.mode("append").parquet(self._log_path)
-        self._log_rows = [*log, (version, batch_id, folder)]
+        self._last = (version, folder)
 
 
 def merge_each_file(table: LastReadingTable, readings: DataFrame) -> Iterator[int]:
