@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -59,12 +59,59 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
     return np.frombuffer(moves, np.int32).reshape(-1, width)
 
 
+class PackedMoves(NamedTuple):
+    """Transitions of an automaton whose states share one array.
+
+    A state is named by its offset.  Its transition by a code stands at
+    offset + code; that place is another state's where ``owner`` says so.
+    """
+
+    root: int
+    owner: np.ndarray
+    after: np.ndarray
+
+
+def pack_moves(moves: np.ndarray) -> PackedMoves:
+    """Lay the rows of ``moves``, which are nearly empty, over each other.
+
+    States with many transitions are placed first, and each later kind fills
+    the gaps that are left.
+    """
+    states, width = moves.shape
+    state_of, code_of = np.nonzero(moves)
+    counts = np.bincount(state_of, minlength=states)
+    codes_of, ends = code_of.tolist(), np.cumsum(counts).tolist()
+    offsets = np.zeros(states, np.int64)
+    room = 4 * states + 2 * width
+    taken, named = bytearray(room), bytearray(room)
+    kind = at = -1
+    for state in np.argsort(-counts, kind="stable").tolist():
+        if counts[state] != kind:
+            kind, at = counts[state], -1
+        codes = codes_of[ends[state] - int(kind) : ends[state]]
+        at += 1
+        while named[at] or any(taken[at + code] for code in codes):
+            at += 1
+            if at + width >= len(taken):
+                taken.extend(bytes(room))
+                named.extend(bytes(room))
+        offsets[state], named[at] = at, 1
+        for code in codes:
+            taken[at + code] = 1
+    owner = np.full(offsets.max() + width, -1, np.int32)
+    after = np.zeros(len(owner), np.int32)
+    place = offsets[state_of] + code_of
+    owner[place], after[place] = offsets[state_of], offsets[moves[state_of, code_of]]
+    return PackedMoves(int(offsets[0]), owner, after)
+
+
 class CrossParser:
     """Parses texts against one suffix automaton per language.
 
     ``samples`` maps each language to its sample text.  Bytes fall into
     classes: every letter byte of the samples is its own, and white space,
-    digits and all other signs are one class each.
+    digits and all other signs are one class each.  A language takes about 40
+    bytes of memory per byte of its sample, whatever its alphabet.
     """
 
     def __init__(self, samples: dict[str, str]):
@@ -78,39 +125,34 @@ class CrossParser:
         self.classes[255] = self.end
         self.classes[seen] = np.arange(4, 4 + len(seen))
         self.width = 4 + len(seen)
-        self.tables = [self._table(self.classes[np.frombuffer(text, np.uint8)].tolist()) for text in data.values()]
+        self.moves = [pack_moves(suffix_automaton(self.classes[np.frombuffer(text, np.uint8)].tolist(), self.width)) for text in data.values()]
         self.bits = np.array([np.log2(max(2, len(text))) for text in data.values()])
 
-    def _table(self, codes: list[int]) -> np.ndarray:
-        """Next state (times the width) by state and class, doubled, plus 1 where a new phrase starts."""
-        moves = suffix_automaton(codes, self.width) * np.int32(2 * self.width)
-        # Where no phrase goes on, the next one starts at the root with the same byte.
-        restart = moves[0] + 1
-        restart[self.end] = 0
-        return np.where(moves > 0, moves, restart).ravel()
+    def _restarts(self, moves: PackedMoves) -> np.ndarray:
+        """State after the first byte of a new phrase, by class; doubled, plus 1 for the phrase."""
+        first = slice(moves.root, moves.root + self.width)
+        restart = 2 * np.where(moves.owner[first] == moves.root, moves.after[first], np.int32(moves.root)) + 1
+        restart[self.end] = 2 * moves.root
+        return restart
 
     def costs(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text (row) costs in each language (column)."""
         rows, owner = scan_rows(texts, self.classes)
-        out = np.empty((len(texts), len(self.tables)))
-        for i, table in enumerate(self.tables):
-            state, phrases = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
+        out = np.empty((len(texts), len(self.moves)))
+        for i, moves in enumerate(self.moves):
+            restart = self._restarts(moves)
+            state, phrases = np.full(len(owner), moves.root, np.int32), np.ones(len(owner), np.int32)
             for step in rows:
-                moved = table[state + step]
+                place = state + step
+                moved = np.where(moves.owner[place] == state, 2 * moves.after[place], restart[step])
                 phrases += moved & 1
                 state = moved >> 1
             out[:, i] = np.bincount(owner, phrases, len(texts)) * self.bits[i]
         return out
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(samples))
-
-
-def _predict(samples: tuple[tuple[str, str], ...]):
+def _predict(parser: CrossParser | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parser = _parser(samples) if samples else None
         for batch in batches:
             out = pd.DataFrame({"doc_id": batch["doc_id"].array, "lang_pred": UNKNOWN, "score": 0.0})
             texts = batch["text"].where(batch["text"].notna(), "")
@@ -133,12 +175,14 @@ def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, cha
     """Sample text per language from ``labelled(doc_id, text, lang)``.
 
     Takes at most ``documents`` texts per language, chosen by a hash of
-    their doc_id, and ``characters`` characters of each; that product bounds
-    what reaches the driver.  Rows without a language or a letter are left out.
+    their doc_id, and ``characters`` characters of each, from a place anywhere
+    in the text that a hash of the text chooses; that product bounds what
+    reaches the driver.  Rows without a language or a letter are left out.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    excerpt = F.substring("text", 1, characters).alias("text")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
+    excerpt = F.substring("text", start, F.lit(characters)).alias("text")
     rows = usable.select("doc_id", "lang", excerpt).withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
     samples: dict[str, list[tuple[int, str]]] = {}
     for row in rows.select("lang", "place", "text").collect():
@@ -156,8 +200,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     wins.  Repeated rows and rows without a doc_id are treated like any
     other; other columns of ``docs`` are ignored.
     """
-    samples = tuple(sorted(language_samples(labelled).items()))
-    return map_texts(docs.select("doc_id", "text"), _predict(samples), PREDICTED)
+    samples = language_samples(labelled)
+    return map_texts(docs.select("doc_id", "text"), _predict(CrossParser(samples) if samples else None), PREDICTED)
 
 
 def fold(folds: int = 4) -> Column:
