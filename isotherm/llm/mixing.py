@@ -11,6 +11,7 @@ pattern gives what the flow asks of it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 
 import numpy as np
@@ -48,21 +49,41 @@ def targets_by_weight(sizes: dict, weights: dict, most: int = MOST_REPEATS) -> d
     return targets
 
 
+def _connected(patterns: Iterable[tuple]) -> list[list[tuple]]:
+    """Groups of patterns that share sources, directly or through other patterns."""
+    group: dict[object, list[tuple]] = {}
+    for pattern in patterns:
+        merged = [pattern]
+        for old in {id(group[s]): group[s] for s in pattern if s in group}.values():
+            # The smaller list moves, so that long chains stay cheap.
+            merged, old = (old, merged) if len(old) > len(merged) else (merged, old)
+            merged += old
+            group.update((source, merged) for moved in old for source in moved)
+        group.update((source, merged) for source in pattern)
+    return list({id(found): found for found in group.values()}.values())
+
+
 def plan_patterns(sizes: dict[tuple, int], targets: dict, most: int = MOST_REPEATS) -> dict[tuple, int]:
-    """Words to take from each membership pattern, repeats counted, for the sources' ``targets``."""
-    patterns, sources = list(sizes), list(targets)
-    place = {s: 2 + len(patterns) + i for i, s in enumerate(sources)}
-    net = Network(2 + len(patterns) + len(sources))
-    edges = []
-    for i, pattern in enumerate(patterns):
-        # Convex costs: the first pass is free, every later one dearer.
-        edges.append([net.edge(0, 2 + i, sizes[pattern], repeat * repeat) for repeat in range(most)])
-        for source in set(pattern) & place.keys():
-            net.edge(2 + i, place[source], most * sizes[pattern])
-    for source in sources:
-        net.edge(place[source], 1, round(targets[source]))
-    net.send(0, 1)
-    return {pattern: sum(map(net.used, own)) for pattern, own in zip(patterns, edges, strict=True)}
+    """Words to take from each membership pattern, repeats counted, for the sources' ``targets``.
+
+    Patterns that share no source, not even through others, are planned apart.
+    """
+    taken = dict.fromkeys(sizes, 0)
+    for patterns in _connected(sizes):
+        sources = list(dict.fromkeys(source for pattern in patterns for source in pattern))
+        place = {s: 2 + len(patterns) + i for i, s in enumerate(sources)}
+        net = Network(2 + len(patterns) + len(sources))
+        edges = []
+        for i, pattern in enumerate(patterns):
+            # Convex costs: the first pass is free, every later one dearer.
+            edges.append([net.edge(0, 2 + i, sizes[pattern], repeat * repeat) for repeat in range(most)])
+            for source in pattern:
+                net.edge(2 + i, place[source], most * sizes[pattern])
+        for source in sources:
+            net.edge(place[source], 1, round(targets[source]))
+        net.send(0, 1)
+        taken |= {pattern: sum(map(net.used, own)) for pattern, own in zip(patterns, edges, strict=True)}
+    return taken
 
 
 def _draw(block: pd.DataFrame) -> pd.DataFrame:
