@@ -3,10 +3,11 @@
 Patterns find e-mail and IP addresses, card and phone numbers.  Hiding them
 is not always enough: a rare name beside a phone number identifies its
 owner as well as the number does.  So the corpus is searched for terms that
-share documents with the same protected value again and again and hardly
-stand in any others.  A term whose documents point to one value with at least
-:data:`DISCLOSURE` probability is a finding of its own wherever it stands,
-also in texts without that value.
+share documents with the same identity again and again and hardly stand in
+any others.  An identity is a protected value, or all those that stand in
+exactly the same documents.  A term whose documents point to one identity with
+at least :data:`DISCLOSURE` probability is a finding of its own wherever it
+stands, also in texts without that identity.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 # Words on either side of a protected value or a term that are its surroundings.
 NEAR_WORDS = 6
-# A term reveals a value if a reader of the term would be right this often ...
+# A term reveals an identity if a reader of the term would be right this often ...
 DISCLOSURE = 0.5
 # ... as seen in at least this many different surroundings, so that copies of one text prove nothing.
 SURROUNDINGS = 3
 # Hashes are looked up by their remainder; a shared one lets more through to the exact comparison, never less.
 SLOTS = 1 << 22
-# The most frequent terms, which are left out early for values too rare for them.
+# The most frequent terms, which are left out early for identities too rare for them.
 COMMON_TERMS = 50_000
 # Rows that a task gathers before it hands them on.
 ROWS = 100_000
@@ -54,7 +55,7 @@ FOUND = (
     "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
     "entities array<long>, protected string"
 )
-TOGETHER = "doc_id long, entity long, term long, surrounding long"
+TOGETHER = "doc_id long, identity long, term long, surrounding long"
 PLACES = "doc_id long, term long, begin int, end int"
 
 
@@ -121,16 +122,17 @@ def _words(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int
     return words, terms, bounds
 
 
-def _together(text: str, seen: np.ndarray, common: dict[int, int]) -> Iterator[tuple[int, int, int]]:
-    """Entity, term and surroundings for the terms and protected values of one text.
+def _together(text: str, values: list[int], identities: list[int], documents: list[int], common: dict[int, int]) -> Iterator[tuple[int, int, int]]:
+    """Identity, term and surroundings for the terms and recurring identities of one text.
 
-    The surroundings are the value's where the term is near it, and else the
-    term's own.  ``seen`` says how often a value occurs at most, ``common`` how
-    many documents hold a frequent term; pairs that can't reveal are left out.
+    The surroundings are those of the identity's first value near the term,
+    and else the term's own.  ``identities`` and ``documents`` say for each of
+    ``values`` which identity it belongs to and in how many documents that
+    stands, ``common`` how many documents hold a frequent term; pairs that
+    can't reveal are left out.
     """
+    known = dict(zip(values, zip(identities, documents, strict=True), strict=True))
     spans = personal_spans(text)
-    if all(seen[_entity(text, span) % SLOTS] < SURROUNDINGS for span in spans):
-        return
     _, terms, bounds = _words(text, spans)
     places: dict[str, int] = {}
     for i, term in enumerate(terms):
@@ -138,22 +140,22 @@ def _together(text: str, seen: np.ndarray, common: dict[int, int]) -> Iterator[t
             places.setdefault(term, i)
     hashes = {term: _hash(term) for term in places}
     around = lambda first, last: [x for x in (*terms[max(0, first - NEAR_WORDS) : first], *terms[last : last + NEAR_WORDS]) if x]
-    near: dict[int, set[tuple[str, int]]] = {}
+    near: dict[tuple[int, int], dict[str, int]] = {}
     for span, (first, last) in zip(spans, bounds, strict=True):
-        beside = around(first, last)
-        surrounding = _hash(" ".join(beside))
-        near.setdefault(_entity(text, span), set()).update((term, surrounding) for term in beside)
+        if identity := known.get(_entity(text, span)):
+            beside = around(first, last)
+            surrounding = _hash(" ".join(beside))
+            found = near.setdefault(identity, {})
+            for term in beside:
+                found.setdefault(term, surrounding)
     own: dict[str, int] = {}
-    for entity, pairs in near.items():
-        most = int(seen[entity % SLOTS])
-        if most < SURROUNDINGS:
-            continue
-        possible = {term for term, key in hashes.items() if most >= DISCLOSURE * common.get(key, 0)}
-        yield from ((entity, hashes[term], surrounding) for term, surrounding in pairs if term in possible)
-        for term in possible - {term for term, _ in pairs}:
-            if term not in own:
+    for (identity, most), beside in near.items():
+        for term, key in hashes.items():
+            if most < DISCLOSURE * common.get(key, 0):
+                continue
+            if term not in beside and term not in own:
                 own[term] = _hash(" ".join(around(places[term], places[term] + 1)))
-            yield entity, hashes[term], own[term]
+            yield identity, key, beside[term] if term in beside else own[term]
 
 
 def _places(text: str, revealing: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -165,29 +167,44 @@ def _places(text: str, revealing: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 
 def _rows(texts: DataFrame, run, columns: str) -> DataFrame:
-    """What ``run`` yields for each text of ``texts(doc_id, text)``, after the doc_id."""
+    """What ``run`` yields for each text of ``texts(doc_id, text, ...)`` and its further columns, after the doc_id."""
     names = [x.split()[0] for x in columns.split(", ")]
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for row in run(text):
+            for doc_id, *values in batch.itertuples(index=False):
+                for row in run(*values):
                     rows.append((doc_id, *row))
                     if len(rows) >= ROWS:
                         yield pd.DataFrame(rows, columns=names)
                         rows = []
         yield pd.DataFrame(rows, columns=names)
 
-    return texts.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(tidy(each), columns)
+    return texts.where("doc_id is not null and text is not null").mapInPandas(tidy(each), columns)
 
 
-def _by_slot(counts: DataFrame) -> np.ndarray:
-    """The largest n per slot of ``counts(key, n)``."""
-    slots = counts.groupBy(F.pmod("key", F.lit(SLOTS)).cast("int").alias("slot")).agg(F.least(F.max("n"), F.lit(2**31 - 1)).cast("int").alias("n"))
-    table, largest = slots.toArrow(), np.zeros(SLOTS, np.int32)
-    largest[table["slot"].to_numpy()] = table["n"].to_numpy()
-    return largest
+def _recurring(found: DataFrame) -> DataFrame:
+    """The values of each document of ``found(doc_id, entities)`` that recur in others, as three arrays.
+
+    ``values`` holds the values, ``identities`` what each belongs to, and
+    ``documents`` how many documents that stands in.  No reader can tell
+    values apart that stand in exactly the same documents, so they are one
+    identity; without that, a long list of addresses would pair each of them
+    with every term of its text.
+    """
+    values = found.where("doc_id is not null").select("doc_id", F.explode("entities").alias("value")).distinct()
+    sets = values.groupBy("value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("documents"))
+    identity = sets.where(F.col("n") >= SURROUNDINGS).select("value", F.xxhash64("documents", "n").alias("identity"), "n")
+    listed = values.join(identity, "value").groupBy("doc_id").agg(F.collect_list(F.struct("value", "identity", "n")).alias("x"))
+    return listed.select("doc_id", F.col("x.value").alias("values"), F.col("x.identity").alias("identities"), F.col("x.n").alias("documents"))
+
+
+def _slots(terms: DataFrame) -> np.ndarray:
+    """Which remainders the hashes of ``terms(term)`` have."""
+    slots, marked = terms.select(F.pmod("term", F.lit(SLOTS)).cast("int").alias("slot")).distinct().toArrow(), np.zeros(SLOTS, bool)
+    marked[slots["slot"].to_numpy()] = True
+    return marked
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
@@ -238,10 +255,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(map_texts(docs, _find, FOUND))
     documents = stored(docs.select("text").mapInPandas(_count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")))
     common = {row["term"]: row["n"] for row in documents.orderBy(F.desc("n"), "term").limit(COMMON_TERMS).collect()}
-    entities = found.select(F.explode("entities").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
-    seen = _by_slot(entities.where(F.col("n") >= SURROUNDINGS))
-    pairs = _rows(found.select("doc_id", F.col("protected").alias("text")), lambda text: _together(text, seen, common), TOGETHER)
-    together = pairs.groupBy("term", "entity").agg(
+    protected = found.select("doc_id", F.col("protected").alias("text")).join(_recurring(found), "doc_id")
+    pairs = _rows(protected, lambda *row: _together(*row, common), TOGETHER)
+    together = pairs.groupBy("term", "identity").agg(
         F.countDistinct("surrounding").alias("surroundings"), F.countDistinct("doc_id").alias("together")
     )
     revealing = stored(
@@ -251,7 +267,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .select("term")
         .distinct()
     )
-    marked = _by_slot(revealing.select(F.col("term").alias("key"), F.lit(1).alias("n"))) > 0
+    marked = _slots(revealing)
     places = _rows(docs, lambda text: _places(text, marked), PLACES)
     place = F.struct("begin", "end")
     terms = places.join(revealing, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("terms"))
