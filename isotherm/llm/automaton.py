@@ -1,9 +1,10 @@
 """One deterministic automaton for many search rules.
 
 :func:`compile_rules` turns regular expressions over ASCII into a single
-minimal automaton by subset construction and partition refinement, and
+minimal automaton by subset construction and partition refinement.
 :class:`RuleScanner` runs its transition array over many texts in one pass
-over their bytes.
+over their bytes and tells where matches end; :class:`StartFinder` reads back
+from there to where they begin.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from re import _parser
 
 import numpy as np
 
-from isotherm.llm.texts import scan_rows
+from isotherm.llm.texts import SCAN_WIDTH, scan_rows
 
 
 class _Fragments:
@@ -142,23 +143,24 @@ def compile_rules(patterns: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 class RuleScanner:
-    """Tells which rules match somewhere in each text."""
+    """Tells where in each text the matches of which rules end."""
 
     def __init__(self, patterns: list[str]):
-        self.classes, table, self.masks = compile_rules(patterns)
+        self.classes, table, masks = compile_rules(patterns)
         self.width = table.shape[1]
         self.next = (table * self.width).astype(np.int32).ravel()
-        self.found = np.repeat(self.masks, self.width).astype(np.int32)
+        self.found = np.repeat(masks, self.width).astype(np.min_scalar_type(int(masks.max())))
 
     def _run(self, rows: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hits = np.zeros(len(state), np.int32)
-        for step in rows:
+        """Last state of each column, and the rules that match up to each byte."""
+        ends = np.empty(rows.shape, self.found.dtype)
+        for i, step in enumerate(rows):
             state = self.next[state + step]
-            hits |= self.found[state]
-        return state, hits
+            ends[i] = self.found[state]
+        return state, ends
 
-    def scan(self, texts: list[bytes]) -> np.ndarray:
-        """Bit mask of the matching rules per text.
+    def scan(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every byte that ends a match: number of the text, place in it, and the rules as a bit mask, in order.
 
         Long texts are scanned in pieces side by side.  A piece whose
         predecessor did not end in the start state is scanned again from the
@@ -166,11 +168,45 @@ class RuleScanner:
         """
         rows, owner = scan_rows(texts, self.classes)
         begin = np.zeros(len(owner), np.int32)
-        end, hits = self._run(rows, begin)
+        end, ends = self._run(rows, begin)
         follows = np.flatnonzero(owner[1:] == owner[:-1]) + 1
         while len(again := follows[end[follows - 1] != begin[follows]]):
             begin[again] = end[again - 1]
-            end[again], hits[again] = self._run(np.ascontiguousarray(rows[:, again]), begin[again])
-        out = np.zeros(len(texts), np.int32)
-        np.bitwise_or.at(out, owner, hits)
-        return out
+            end[again], ends[:, again] = self._run(np.ascontiguousarray(rows[:, again]), begin[again])
+        hit = np.flatnonzero(ends.any(axis=0))
+        column, at = np.nonzero(ends[:, hit].T)
+        piece = hit[column]
+        return owner[piece], (piece - np.searchsorted(owner, owner[piece])) * SCAN_WIDTH + at, ends[at, piece]
+
+
+class StartFinder:
+    """Finds where a match of ``pattern`` begins, reading backwards from its end."""
+
+    def __init__(self, pattern: str):
+        forward, self.back = _Fragments(), _Fragments()
+        self.first = forward.state()
+        last = forward.add(_parser.parse(pattern, re.ASCII), self.first)
+        for _ in forward.steps:
+            self.back.state()
+        for state, (targets, step) in enumerate(zip(forward.empty, forward.steps, strict=True)):
+            for target in targets:
+                self.back.empty[target].append(state)
+            if step:
+                self.back.steps[step[1]] = (step[0], state)
+        self.last = self.back.closure([last])
+        self.moves: dict[tuple[frozenset[int], int], frozenset[int]] = {}
+
+    def start(self, data: bytes, end: int, least: int) -> int | None:
+        """The first place, ``least`` or later, where a match that ends at ``end`` begins."""
+        states, found = self.last, None
+        for at in range(end - 1, least - 1, -1):
+            key = states, data[at]
+            if key not in self.moves:
+                steps = filter(None, map(self.back.steps.__getitem__, states))
+                self.moves[key] = self.back.closure([before for chars, before in steps if data[at] in chars])
+            states = self.moves[key]
+            if not states:
+                break
+            if self.first in states:
+                found = at
+        return found
