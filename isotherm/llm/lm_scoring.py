@@ -30,7 +30,7 @@ PAIR_WEIGHT = 0.6
 ALL_WORDS = np.uint64(0)
 
 COUNTS = "block long, shard long, keys binary, background binary, target binary"
-TOTALS = "block long, shard long, background binary, target binary, vocabulary long"
+TOTALS = "block long, shard long, background binary, target binary"
 SCORES = "doc_id string, n_words long, target_entropy double, background_entropy double"
 
 
@@ -118,21 +118,26 @@ def _count(shards: int):
     return run
 
 
-def _add_up(shards: int):
-    def run(cells: pd.DataFrame) -> pd.DataFrame:
-        """Answer each block's counts with those of all blocks."""
-        parts = [np.cumsum(steps, dtype=np.uint64) for steps in _unpack(cells["keys"])]
-        ends = np.cumsum([len(part) for part in parts])[:-1]
-        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
-        out = cells[["block", "shard"]].copy()
-        for name in ("background", "target"):
-            sums = np.bincount(at, np.concatenate(_unpack(cells[name])), len(keys))
-            out[name] = [_pack(part) for part in np.split(sums[at], ends)]
-        # Keys are dealt evenly, so one shard's words tell how many there are in all.
-        out["vocabulary"] = int(((keys & np.uint64(1) == 0) & (keys != ALL_WORDS)).sum()) * shards
-        return out
+def _keys(cells: pd.DataFrame) -> list[np.ndarray]:
+    return [np.cumsum(steps, dtype=np.uint64) for steps in _unpack(cells["keys"])]
 
-    return run
+
+def _add_up(cells: pd.DataFrame) -> pd.DataFrame:
+    """Answer each block's counts with those of all blocks."""
+    parts = _keys(cells)
+    ends = np.cumsum([len(part) for part in parts])[:-1]
+    keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+    out = cells[["block", "shard"]].copy()
+    for name in ("background", "target"):
+        sums = np.bincount(at, np.concatenate(_unpack(cells[name])), len(keys))
+        out[name] = [_pack(part) for part in np.split(sums[at], ends)]
+    return out
+
+
+def _count_words(cells: pd.DataFrame) -> pd.DataFrame:
+    """How many different words a shard has."""
+    words = np.unique(np.concatenate([keys[(keys & np.uint64(1) == 0) & (keys != ALL_WORDS)] for keys in _keys(cells)]))
+    return pd.DataFrame({"words": [len(words)]})
 
 
 def _score(shards: int):
@@ -164,7 +169,10 @@ def entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.lit(False).alias("wanted")).union(wanted.distinct())
     block = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks))
     dealt = rows.select(block.alias("block"), F.col("doc_id").cast("string").alias("doc_id"), "text", "wanted").groupBy("block")
-    totals = dealt.applyInPandas(_count(shards), COUNTS).groupBy("shard").applyInPandas(_add_up(shards), TOTALS)
+    counts = dealt.applyInPandas(_count(shards), COUNTS).groupBy("shard")
+    # No word is in two shards, so their sum is the whole vocabulary.
+    vocabulary = counts.applyInPandas(_count_words, "words long").agg(F.sum("words").alias("vocabulary"))
+    totals = counts.applyInPandas(_add_up, TOTALS).crossJoin(F.broadcast(vocabulary))
     scored = dealt.cogroup(totals.groupBy("block")).applyInPandas(_score(shards), SCORES)
     known = lambda c: F.when(F.col("n_words") > 0, F.col(c)).alias(c)
     return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "n_words", known("target_entropy"), known("background_entropy")).withColumn(
