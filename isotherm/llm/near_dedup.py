@@ -6,6 +6,10 @@ another place of the signature.  Similar documents share long prefixes in
 some order and so become neighbours there, however crowded the region is:
 the depth that separates documents adapts to it.  Candidates from all orders
 are confirmed on the full shingle sets.
+
+Neighbours alone can miss links in crowded regions.  So documents that share
+all hashes of some short band, and are in different groups by then, are all
+compared with each other, however many share the band.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.components import connected_components
-from isotherm.llm.texts import map_texts, tidy, word_hashes
+from isotherm.llm.similarity_join import confirm_links, links_in_blocks, parity_bits
 from isotherm.llm.storage import stored
+from isotherm.llm.texts import map_texts, tidy, word_hashes
 
 SHINGLE_WORDS = 5
 # Sorted orders, and hashes by which one starts later than the one before; one byte is kept of each hash.
@@ -31,6 +36,8 @@ HASHES = ORDERS * STEP
 NEIGHBOURS = 8
 # Of these, the most similar ones become candidates.
 BEST = 2
+# Chance that two documents of the least similarity share no band; more similar ones have far less.
+MOST_MISSED = 1e-10
 # Shared leading bytes that make a region; a region's most central document is compared with all others in it.
 REGION_DEPTHS = (3, 6)
 
@@ -55,23 +62,51 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(sums ^ (sums >> np.uint64(32)))
 
 
-def signature(found: np.ndarray) -> bytes:
-    """One byte from each of :data:`HASHES` minimum hashes."""
+def least_hashes(found: np.ndarray) -> np.ndarray:
+    """The minimum of the shingles under each of :data:`HASHES` hash functions."""
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for part in np.array_split(found, len(found) // 2000 + 1):
         np.minimum(least, (part[:, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+    return least
+
+
+def signature(least: np.ndarray) -> bytes:
+    """One byte from each minimum hash."""
     return ((least * _MIX[1]) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            found = shingles(text if isinstance(text, str) else None)
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found)) if len(found) else (0, None, None))
-        out = pd.DataFrame(rows, columns=["n_shingles", "copy", "signature"])
-        out.insert(0, "doc_id", batch["doc_id"].array)
-        yield out
+def band_width(percent: int) -> int:
+    """The most hashes per band with which documents this similar still share a band."""
+    missed = lambda width: (1 - (percent / 100) ** width) ** (HASHES // width)
+    return max([width for width in (1, 2, 3, 4, 5) if missed(width) <= MOST_MISSED], default=1)
+
+
+def band_keys(least: np.ndarray, width: int) -> np.ndarray:
+    """One key per band of ``width`` whole minimum hashes, different for every band."""
+    bands = least.reshape(-1, width)
+    keys = np.arange(len(bands), dtype=np.uint64)
+    for i, factor in enumerate(_MIX[:width]):
+        keys = (keys ^ bands[:, i]) * factor
+        keys ^= keys >> np.uint64(29)
+    return keys.view(np.int64)
+
+
+def _sign(width: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                found = shingles(text if isinstance(text, str) else None)
+                if len(found):
+                    least = least_hashes(found)
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(least), parity_bits(found), band_keys(least, width)))
+                else:
+                    rows.append((0, None, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "copy", "signature", "bits", "keys"])
+            out.insert(0, "doc_id", batch["doc_id"].array)
+            yield out
+
+    return run
 
 
 def _least_agreement(percent: int) -> int:
@@ -166,21 +201,6 @@ def _pairs_with_centres(orders: DataFrame, outer: DataFrame, least: int) -> Data
     return members.select(*ends, "order", "centre").mapInPandas(tidy(_compare(least)), "a long, b long")
 
 
-def _confirm(percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good, last, one = [], None, None
-            for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
-                if a != last:
-                    last, one = a, shingles(a)
-                other = shingles(b)
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                good.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.loc[good, ["a", "b"]]
-
-    return run
-
-
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group ``docs(doc_id, text)`` by similarity of their five-word shingles.
 
@@ -192,9 +212,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     that repeat one are members of one group.  Other columns are ignored.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    signed = stored(map_texts(docs, _sign, "n_shingles long, copy binary, signature binary"))
+    signed = stored(map_texts(docs, _sign(band_width(percent)), "n_shingles long, copy binary, signature binary, bits binary, keys array<long>"))
     # Texts with equal sets are one class; its smallest doc_id stands for it from here on.
-    classes = stored(signed.where("n_shingles > 0").groupBy("copy", "signature").agg(F.min("doc_id").alias("id")))
+    same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "bits", "keys")]
+    classes = stored(signed.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("id"), *same))
     turned = F.expr(f"concat(substring(signature, tree * {STEP} + 1), substring(signature, 1, tree * {STEP}))")
     orders = classes.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
     orders = orders.select("tree", turned.alias("order"), "id")
@@ -205,11 +226,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = stored(found.where("prefix is null").select("a", "b").union(central).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInPandas(tidy(_confirm(percent)), "a long, b long")
-    )
+    links = stored(confirm_links(texts, pairs, percent, shingles).where("linked").select("a", "b"))
+    links = links_in_blocks(docs, classes, percent, shingles, links)
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     named = classes.join(groups, "id", "left").select("copy", F.coalesce("component", "id").alias("group"))
     component = F.coalesce("group", "doc_id").alias("component_id")

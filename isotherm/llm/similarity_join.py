@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,9 @@ LARGEST_SET = 1 << 40
 # Short rows that every task can hold, at about 50 bytes each.
 MOST_BROADCAST = 2_000_000
 
+# Cuts a text into the sorted distinct hashes of its word runs.
+Runs = Callable[[str | None], np.ndarray]
+
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -189,14 +192,14 @@ def _compare(percent: int):
     return run
 
 
-def _confirm(percent: int):
+def _confirm(percent: int, runs: Runs):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             good, last, one = [], None, None
             for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
                 if a != last:
-                    last, one = a, shingles(a)
-                other = shingles(b)
+                    last, one = a, runs(a)
+                other = runs(b)
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 good.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch[["a", "b"]].assign(linked=good)
@@ -218,10 +221,10 @@ def close_pairs(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(tidy(_close(percent)), "a long, b long")
 
 
-def confirm_links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def confirm_links(texts: DataFrame, pairs: DataFrame, percent: int, runs: Runs = shingles) -> DataFrame:
     """``pairs(a, b)`` with ``linked``, decided on the full sets of both texts."""
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(tidy(_confirm(percent)), "a long, b long, linked boolean")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(tidy(_confirm(percent, runs)), "a long, b long, linked boolean")
 
 
 def _open_lots(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -253,31 +256,38 @@ def _refused(checked: DataFrame) -> DataFrame:
     return checked.where("not linked").select(both.alias("pair")).groupBy("pair.id").agg(F.collect_set("pair.other").alias("refused"))
 
 
-def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
-    """Group ``docs(doc_id, text)`` by similarity of their three-word shingles.
+def _apart(rows: DataFrame, groups: DataFrame, one: str, other: str) -> DataFrame:
+    """Those of ``rows`` whose two texts are in different components."""
+    component = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"_{c}"))
+    joined = rows.join(component(one), one, "left").join(component(other), other, "left")
+    return joined.where(F.coalesce(f"_{one}", one) != F.coalesce(f"_{other}", other)).select(rows.columns)
 
-    Two texts are linked if the intersection of their shingle sets is at
-    least ``percent`` of the union, and no link is missed.  Returns per row
-    doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that
-    links reach.  Texts without words are linked with nothing.  Rows without
-    a doc_id are left out; rows that repeat one are members of one group.
-    Other columns are ignored.
+
+def links_in_blocks(docs: DataFrame, classes: DataFrame, percent: int, runs: Runs = shingles, known: DataFrame | None = None) -> DataFrame:
+    """Links ``a``, ``b`` that connect all texts which links within blocks connect, however crowded a block is.
+
+    ``classes(id, n_shingles, bits, keys)`` has the parity bits and the
+    blocks of different texts, whose ``id`` is a doc_id of ``docs``.
+    ``known`` links are taken as they are, and only texts that they leave
+    apart are compared.
     """
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    signed = stored(map_texts(docs, _sketch(percent), "n_shingles long, copy binary, bits binary, keys array<long>"))
-    # Texts with equal sets are one class; its smallest doc_id stands for it from here on.
-    classes = signed.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "bits", "keys")])
-    classes = stored(classes)
     sketches, keys = classes.select("id", "n_shingles", "bits"), classes.select("id", F.explode("keys").alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("first"), F.max("id").alias("last")).where("texts > 1"))
     members = stored(keys.join(_sized(shared.where("texts > 2").select("key", "first")), "key"))
+    if known is not None:
+        groups = connected_components(known).select("node", "component")
+        members = stored(members.join(_sized(_apart(members, groups, "id", "first").select("key").distinct()), "key", "left_semi"))
     # Every text of a block meets its first one; where there are only two, that is all.
     pairs = shared.where("texts = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
-    pairs = stored(close_pairs(sketches, pairs.union(members.where("id != first").select("first", "id")), percent))
+    pairs = pairs.union(members.where("id != first").select("first", "id"))
+    if known is not None:
+        pairs = _apart(pairs, groups, "a", "b")
+    pairs = stored(close_pairs(sketches, pairs, percent))
     # No other text can be in a pair, so the documents are read once for all that follows.
     wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")).distinct())
     texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    checked = stored(confirm_links(texts, pairs, percent))
+    checked = confirm_links(texts, pairs, percent, runs)
+    checked = stored(checked if known is None else checked.union(known.select("a", "b", F.lit(True))))
     sketches = stored(sketches.join(_sized(members.select("id").distinct()), "id", "left_semi"))
     while not members.isEmpty():
         groups = connected_components(checked.where("linked").select("a", "b")).select("node", "component")
@@ -286,11 +296,29 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
         found = stored(full.mapInPandas(tidy(_compare(percent)), "a long, b long, key long"))
         if found.isEmpty():
             break
-        confirmed = stored(confirm_links(texts, found.select("a", "b").distinct(), percent))
+        confirmed = stored(confirm_links(texts, found.select("a", "b").distinct(), percent, runs))
         checked = stored(checked.union(confirmed))
         # Where every pair was a link, the block's close texts are all joined now.
         open_keys = found.join(confirmed.where("not linked"), ["a", "b"], "left_semi").select("key").distinct()
         members = stored(members.join(_sized(open_keys), "key", "left_semi"))
-    groups = connected_components(checked.where("linked").select("a", "b"))
+    return checked.where("linked").select("a", "b")
+
+
+def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
+    """Group ``docs(doc_id, text)`` by similarity of their three-word shingles.
+
+    Two texts are linked if the intersection of their shingle sets is at
+    least ``percent`` of the union, and no link is missed.  Returns per row
+    doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that
+    links reach.  Texts without words are linked with nothing.  Rows without
+    a doc_id are left out; rows that repeat one are members of one group.
+    Other columns are ignored.
+    """
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    signed = stored(map_texts(docs, _sketch(percent), "n_shingles long, copy binary, bits binary, keys array<long>"))
+    # Texts with equal sets are one class; its smallest doc_id stands for it from here on.
+    classes = signed.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "bits", "keys")])
+    classes = stored(classes)
+    groups = connected_components(links_in_blocks(docs, classes, percent))
     named = classes.join(groups, classes["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group"))
     return signed.join(named, "copy", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))

@@ -149,6 +149,26 @@ def test_near_duplicates_equal_brute_force(documents):
     assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in rows)
 
 
+def test_near_duplicates_find_twins_in_a_crowd(documents):
+    """Hundreds of texts that are nearly similar enough to each other hide the one that is."""
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    original, texts = [word() for _ in range(100)], []
+
+    def changed(text, times):
+        copy = list(text)
+        for place in draw.sample(range(5, 95), times):
+            copy[place] = word()
+        return copy
+
+    for _ in range(250):
+        one = changed(original, 3)
+        texts += [" ".join(one), " ".join(changed(one, 4))]
+    draw.shuffle(texts)
+    rows = near_dedup.near_duplicates(documents(*texts), 65).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == _brute_groups(texts, 65)
+
+
 def test_near_duplicates_link_a_group_across_partitions(spark, documents):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
