@@ -242,6 +242,16 @@ def test_pipeline_keeps_clean_documents(spark, documents, scratch):
     assert {r["doc_id"] for r in encoded.collect()} == set(range(30))
 
 
+def test_pipeline_drops_near_copies_that_are_no_neighbours(spark, documents, scratch, monkeypatch):
+    # No signature agrees in more bytes than it has, so neighbours give no pair.
+    monkeypatch.setattr(near_dedup, "_least_agreement", lambda percent: near_dedup.HASHES + 1)
+    draw = random.Random(14)
+    texts = [["".join(draw.choices("abcdefghij", k=5)) for _ in range(80)] for _ in range(12)]
+    copies = [[*words[:40], "changed", *words[41:]] for words in texts[:8]]
+    docs = documents(*map(" ".join, texts + copies))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, scratch).collect()) == list(range(12))
+
+
 def _stages(spark, docs, folder, number):
     for _, stage in corpus_pipeline.STAGES[:number]:
         docs = stage(spark, docs, folder)
