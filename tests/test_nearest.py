@@ -49,6 +49,15 @@ def _changes(a, b):
     return row[-1]
 
 
+def test_suggested_ids_are_found_once_without_a_sort(spark):
+    """Tasks don't gather the suggestions, of which there are many times more than ids."""
+    stations, readings = (spark.createDataFrame([(i,) for i in ids], "station_id string") for ids in (["110", "100"], ["0110", "101", "11"]))
+    found = suggest_station_ids(stations, readings)
+    assert sorted(r[:3] for r in found.collect()) == [("0110", "110", 0), ("101", "100", 1), ("11", "110", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
+
+
 def test_suggested_ids_equal_brute_force(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("001é ", k=draw.randint(0, 5)))
