@@ -6,6 +6,7 @@ import math
 import random
 
 from isotherm.operators.id_match import suggest_station_ids
+from isotherm.operators import positions
 from isotherm.operators.positions import EARTH_RADIUS_KM, nearest_by_group, station_positions
 
 
@@ -34,6 +35,19 @@ def test_nearest_equals_brute_force(spark):
     assert nearest_by_group(spark.createDataFrame([], schema), spark.createDataFrame(givers, schema), "kind").count() == 0
 
 
+def test_dense_stations_are_searched_in_smaller_cells(spark):
+    draw = random.Random(2)
+    rows = [(f"{i:04d}", "a", draw.uniform(40, 40.4), draw.uniform(-100, -99.6)) for i in range(2000)]
+    givers = spark.createDataFrame(rows[:1500], "id string, kind string, lat double, lon double")
+    crowd, few = (positions.first_cell(positions._in_space(df), "kind") for df in (givers, givers.limit(3)))
+    assert crowd <= few / 8
+    found = nearest_by_group(spark.createDataFrame(rows[1500:], givers.schema), givers, "kind").collect()
+    assert len(found) == 500
+    for r in found:
+        far, nearest = min((_distance(rows[int(r["id"])][2:], there), other) for other, _, *there in rows[:1500])
+        assert r["nearest_id"] == nearest and math.isclose(r["distance_km"], far, rel_tol=1e-9)
+
+
 def test_positions_outside_the_globe_do_not_count(spark):
     rows = [("1", 90.0, 180.0), ("1", 90.0, 180.0), ("2", 90.1, 0.0), ("3", None, 0.0), ("4", float("nan"), 0.0), ("5", -0.0, 0.0), ("5", 0.0, 0.0)]
     found = station_positions(spark.createDataFrame(rows, "station_id string, lat double, lon double"))
