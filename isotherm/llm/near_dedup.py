@@ -22,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.components import connected_components
-from isotherm.llm.similarity_join import confirm_links, links_in_blocks, parity_bits
+from isotherm.llm.similarity_join import close_pairs, confirm_links, groups_in_blocks, parity_bits
 from isotherm.llm.storage import stored
 from isotherm.llm.texts import map_texts, tidy, word_hashes
 
@@ -126,6 +125,9 @@ def _regions(tree: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple[i
 def candidate_pairs(tree: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Pairs of places in a sorted stretch of signatures that agree in ``least`` bytes or more.
 
+    These pairs join most groups at little cost.  They need not be all:
+    :func:`near_duplicates` compares what they leave apart, band by band.
+
     Of its neighbours, a signature is paired with the most similar ones.  In
     crowded regions it is also paired with the region's centre, the signature
     that agrees best with its own neighbours: there, copies with different
@@ -223,12 +225,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     least = _least_agreement(percent)
     found = stored(sorted_orders.mapInPandas(tidy(_search(least)), "a long, b long, tree int, prefix binary, centrality int, centre binary"))
     central = _pairs_with_centres(orders, found.where("prefix is not null"), least)
-    pairs = stored(found.where("prefix is null").select("a", "b").union(central).distinct())
+    pairs = found.where("prefix is null").select("a", "b").union(central)
+    pairs = stored(close_pairs(classes.select("id", "n_shingles", "bits"), pairs, percent))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = stored(confirm_links(texts, pairs, percent, shingles).where("linked").select("a", "b"))
-    links = links_in_blocks(docs, classes, percent, shingles, links)
-    groups = connected_components(links).select(F.col("node").alias("id"), "component")
+    groups = groups_in_blocks(docs, classes, percent, shingles, links).select(F.col("node").alias("id"), "component")
     named = classes.join(groups, "id", "left").select("copy", F.coalesce("component", "id").alias("group"))
     component = F.coalesce("group", "doc_id").alias("component_id")
     return signed.join(named, "copy", "left").select(

@@ -30,8 +30,9 @@ SHINGLE_WORDS = 3
 LEAST_BITS = 2048
 # Texts compared with each other at once.
 LOT = 1024
-# Pairs that are confirmed before two groups count as joined.
+# Pairs that are confirmed before two groups count as joined, and how much this grows where all of them were wrong.
 TRIES = 32
+MORE_TRIES = 8
 LARGEST_SET = 1 << 40
 # Short rows that every task can hold, at about 50 bytes each.
 MOST_BROADCAST = 2_000_000
@@ -137,12 +138,12 @@ def _root(parent: list[int], x: int) -> int:
     return x
 
 
-def closest_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, refused: set[tuple[int, int]], percent: int) -> list[tuple[int, int]]:
-    """Few pairs, closest first, that join all groups with texts close enough to be linked.
+def closest_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, refused: set[tuple[int, int]], percent: int, most: int) -> tuple[list[tuple[int, int]], bool]:
+    """Few pairs, closest first, that join all groups with texts close enough to be linked, and whether close ones were left out.
 
     A pair is close enough if its sketches differ in no more bits than the
     sets of linked texts of these sizes can differ in runs.  That can be
-    wrong, so two groups count as joined after :data:`TRIES` pairs.
+    wrong, so two groups count as joined after ``most`` pairs.
     ``refused`` pairs, known not to be linked, join nothing.
     """
     found = []
@@ -151,16 +152,20 @@ def closest_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketch
         close = (apart * (100 + percent) <= (sizes[i + 1 :] + sizes[i]) * (100 - percent)) & (groups[i + 1 :] != groups[i])
         found += [(int(apart[j]), i, i + 1 + int(j)) for j in np.flatnonzero(close)]
     own = np.unique(groups, return_inverse=True)[1].tolist()
-    parent, tries, links = list(range(len(ids))), Counter(), []
+    parent, tries, links, cut = list(range(len(ids))), Counter(), [], False
     for _, i, j in sorted(found):
         a, b = sorted((_root(parent, own[i]), _root(parent, own[j])))
         pair = (int(min(ids[i], ids[j])), int(max(ids[i], ids[j])))
-        if a != b and pair not in refused:
-            links.append(pair)
-            tries[a, b] += 1
-            if tries[a, b] == TRIES:
-                parent[b] = a
-    return links
+        if pair in refused:
+            continue
+        if a == b:
+            cut = True
+            continue
+        links.append(pair)
+        tries[a, b] += 1
+        if tries[a, b] == most:
+            parent[b] = a
+    return links, cut
 
 
 def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,14 +185,15 @@ def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(rest)
 
 
-def _compare(percent: int):
+def _compare(percent: int, most: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lot in _lots(batches):
             sketches = _rows(lot["bits"].tolist())
             refused = {(min(a, b), max(a, b)) for a, others in zip(lot["id"], lot["refused"], strict=True) if others is not None for b in others}
             columns = (lot[c].to_numpy() for c in ("id", "component", "n_shingles"))
-            if links := closest_links(*columns, sketches, refused, percent):
-                yield pd.DataFrame(links, columns=["a", "b"]).assign(key=lot["key"].iloc[0])
+            links, cut = closest_links(*columns, sketches, refused, percent, most)
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"]).assign(key=lot["key"].iloc[0], cut=cut)
 
     return run
 
@@ -263,8 +269,14 @@ def _apart(rows: DataFrame, groups: DataFrame, one: str, other: str) -> DataFram
     return joined.where(F.coalesce(f"_{one}", one) != F.coalesce(f"_{other}", other)).select(rows.columns)
 
 
-def links_in_blocks(docs: DataFrame, classes: DataFrame, percent: int, runs: Runs = shingles, known: DataFrame | None = None) -> DataFrame:
-    """Links ``a``, ``b`` that connect all texts which links within blocks connect, however crowded a block is.
+def _joined(groups: DataFrame, checked: DataFrame) -> DataFrame:
+    """``groups`` after joining those that links among the ``checked`` pairs connect."""
+    links = checked.where("linked").select("a", "b")
+    return groups if links.isEmpty() else connected_components(links.union(groups.select("node", "component")))
+
+
+def groups_in_blocks(docs: DataFrame, classes: DataFrame, percent: int, runs: Runs = shingles, known: DataFrame | None = None) -> DataFrame:
+    """Groups ``node``, ``component`` of all texts that links within blocks connect, however crowded a block is.
 
     ``classes(id, n_shingles, bits, keys)`` has the parity bits and the
     blocks of different texts, whose ``id`` is a doc_id of ``docs``.
@@ -275,7 +287,7 @@ def links_in_blocks(docs: DataFrame, classes: DataFrame, percent: int, runs: Run
     shared = stored(keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("first"), F.max("id").alias("last")).where("texts > 1"))
     members = stored(keys.join(_sized(shared.where("texts > 2").select("key", "first")), "key"))
     if known is not None:
-        groups = connected_components(known).select("node", "component")
+        groups = connected_components(known)
         members = stored(members.join(_sized(_apart(members, groups, "id", "first").select("key").distinct()), "key", "left_semi"))
     # Every text of a block meets its first one; where there are only two, that is all.
     pairs = shared.where("texts = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
@@ -286,22 +298,22 @@ def links_in_blocks(docs: DataFrame, classes: DataFrame, percent: int, runs: Run
     # No other text can be in a pair, so the documents are read once for all that follows.
     wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")).distinct())
     texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    checked = confirm_links(texts, pairs, percent, runs)
-    checked = stored(checked if known is None else checked.union(known.select("a", "b", F.lit(True))))
-    sketches = stored(sketches.join(_sized(members.select("id").distinct()), "id", "left_semi"))
+    checked = stored(confirm_links(texts, pairs, percent, runs))
+    groups = connected_components(checked.where("linked").select("a", "b")) if known is None else _joined(groups, checked)
+    sketches, most = stored(sketches.join(_sized(members.select("id").distinct()), "id", "left_semi")), TRIES
     while not members.isEmpty():
-        groups = connected_components(checked.where("linked").select("a", "b")).select("node", "component")
         lots = _open_lots(members, groups)
         full = lots.join(sketches, "id").join(_refused(checked), "id", "left").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
-        found = stored(full.mapInPandas(tidy(_compare(percent)), "a long, b long, key long"))
+        found = stored(full.mapInPandas(tidy(_compare(percent, most)), "a long, b long, key long, cut boolean"))
         if found.isEmpty():
             break
         confirmed = stored(confirm_links(texts, found.select("a", "b").distinct(), percent, runs))
-        checked = stored(checked.union(confirmed))
-        # Where every pair was a link, the block's close texts are all joined now.
-        open_keys = found.join(confirmed.where("not linked"), ["a", "b"], "left_semi").select("key").distinct()
+        groups = _joined(groups, confirmed)
+        # Only where close texts were left out, and not every pair was a link, can a link be left.
+        open_keys = found.where("cut").select("key").distinct().join(found.join(confirmed.where("not linked"), ["a", "b"], "left_semi"), "key", "left_semi")
         members = stored(members.join(_sized(open_keys), "key", "left_semi"))
-    return checked.where("linked").select("a", "b")
+        checked, most = checked.union(confirmed), most * MORE_TRIES
+    return groups
 
 
 def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
@@ -319,6 +331,6 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     # Texts with equal sets are one class; its smallest doc_id stands for it from here on.
     classes = signed.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "bits", "keys")])
     classes = stored(classes)
-    groups = connected_components(links_in_blocks(docs, classes, percent))
+    groups = groups_in_blocks(docs, classes, percent)
     named = classes.join(groups, classes["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group"))
     return signed.join(named, "copy", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from isotherm.llm import line_dedup, mixing, near_dedup, vector_forest
+from isotherm.llm import line_dedup, mixing, near_dedup, similarity_join, vector_forest
 from isotherm.llm.components import connected_components
 
 
@@ -169,6 +169,24 @@ def test_near_duplicates_find_twins_in_a_crowd(documents):
     assert [r["component_id"] for r in rows] == _brute_groups(texts, 65)
 
 
+def test_near_duplicates_compare_a_crowd_once(documents, monkeypatch):
+    """Texts that seem close in their sketches, but are not, need no second search once all were confirmed."""
+    searches, open_lots = [], similarity_join._open_lots
+    monkeypatch.setattr(similarity_join, "_open_lots", lambda *args: searches.append(1) or open_lots(*args))
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    original, texts = [word() for _ in range(1154)], []
+    for i in range(30):
+        copy = list(original)
+        # Two copies differ in 60 runs of words; linked ones of this size differ in 58 at most.
+        for place in range(30 * i + 10, 30 * i + 40, 10):
+            copy[place] = word()
+        texts.append(" ".join(copy))
+    rows = near_dedup.near_duplicates(documents(*texts), 95).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == _brute_groups(texts, 95) == list(range(30))
+    assert len(searches) == 1
+
+
 def test_near_duplicates_link_a_group_across_partitions(spark, documents):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))

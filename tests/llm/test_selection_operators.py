@@ -144,6 +144,23 @@ def test_similarity_join_equals_brute_force(documents, monkeypatch, percent, lot
     assert sorted(tuple(r) for r in found.collect()) == _brute_links(texts, percent)
 
 
+def test_similarity_join_finds_links_behind_wrong_guesses(documents, monkeypatch):
+    """If groups count as joined after one pair that is no link, the links left out are found later."""
+    monkeypatch.setattr(similarity_join, "TRIES", 1)
+    monkeypatch.setattr(similarity_join, "MORE_TRIES", 2)
+    monkeypatch.setattr(similarity_join, "LEAST_BITS", 64)
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=5))
+    original, texts = [word() for _ in range(60)], []
+    for _ in range(60):
+        copy = list(original)
+        for place in draw.sample(range(60), 3):
+            copy[place] = word()
+        texts.append(" ".join(copy))
+    found = similarity_join.join_similar(documents(*texts), 80)
+    assert sorted(tuple(r) for r in found.collect()) == _brute_links(texts, 80)
+
+
 def test_sets_within_the_bound_share_a_block():
     for percent in (60, 80, 90, 95):
         bands = similarity_join.Bands(percent)
