@@ -3,15 +3,37 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from isotherm.llm import line_dedup, mixing, near_dedup, similarity_join, vector_forest
 from isotherm.llm.components import connected_components
+from isotherm.llm.storage import stored
+
+
+def _shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path.name for folder in folders for path in Path(folder).rglob("shuffle_*")}
+
+
+def test_stored_steps_delete_the_shuffle_files_of_earlier_ones(spark):
+    before, rows = _shuffle_files(spark), spark.range(1000).selectExpr("id % 10 as k")
+    rows = stored(rows.groupBy("k").count())
+    first = _shuffle_files(spark) - before
+    for _ in range(2):
+        rows = stored(rows.groupBy("k").agg(F.sum("count").alias("count")))
+    until = time.time() + 20
+    while (left := _shuffle_files(spark) & first) and time.time() < until:
+        time.sleep(0.1)
+    assert first and not left
+    assert sorted(map(tuple, rows.collect())) == [(k, 100) for k in range(10)]
 
 
 def _sized(spark, rows):
